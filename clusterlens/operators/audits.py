@@ -433,18 +433,17 @@ def kdc_propagation_lag(principal_keys: DataFrame, replicas: Sequence[str], prim
 
 
 def dormant_principals(principal_keys: DataFrame, events: DataFrame, as_of, days: int = 14, kdc: str = PRIMARY_KDC) -> DataFrame:
-    """Principals on the primary KDC with no log event in ``[as_of - days, as_of)``.
+    """Principals on the primary KDC with no log event in ``[as_of - days, as_of)``."""
+    from clusterlens.operators.logs import distinct_events
 
-    Duplicate deliveries cannot change a latest time or an existence test, so
-    events are aggregated without de-duplication.
-    """
     asof = ts_lit(as_of)
     start = asof - F.expr(f"INTERVAL {int(days)} DAYS")
     registered = _latest_kvno(
         principal_keys.where((F.col("kdc") == kdc) & ~F.col("principal").startswith("krbtgt/")), ["principal"]
     ).withColumnRenamed("kvno", "current_kvno")
     seen = (
-        events.where(F.col("principal").isNotNull())
+        distinct_events(events, ["principal", "ts"])
+        .where(F.col("principal").isNotNull())
         .groupBy("principal")
         .agg(
             F.max("ts").alias("last_seen"),

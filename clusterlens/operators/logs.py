@@ -35,16 +35,23 @@ EVENT_COLUMNS = ["event_id", "ts", "host", "component", "level", "principal", "k
 
 
 def distinct_events(service_logs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``event_id`` with ``columns`` (default: all event columns but ingested_at)."""
-    cols = list(columns or [c for c in EVENT_COLUMNS if c in service_logs.columns])
-    if "event_id" not in cols:
-        cols = ["event_id", *cols]
-    return service_logs.select(*cols).dropDuplicates(["event_id"])
+    """One row per ``event_id``: the first delivered copy (smallest ``ingested_at``).
+
+    Only ``columns`` (default: all event columns) travel through the shuffle,
+    and ``min_by`` combines copies map-side before it.
+    """
+    cols = [c for c in (columns or EVENT_COLUMNS) if c != "event_id" and c in service_logs.columns]
+    first = F.min_by(F.struct(*cols), F.col("ingested_at")) if cols else None
+    if first is None:
+        return service_logs.select("event_id").distinct()
+    return service_logs.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*")
 
 
 def error_events(service_logs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct events whose level is ERROR or FATAL (trimmed, any case)."""
-    return distinct_events(service_logs.where(is_error_level(F.col("level"))), columns)
+    cols = list(columns or EVENT_COLUMNS)
+    staged = distinct_events(service_logs, [*cols, "level"] if "level" not in cols else cols)
+    return staged.where(is_error_level(F.col("level"))).select("event_id", *[c for c in cols if c != "event_id"])
 
 
 def classify_errors(service_logs: DataFrame, keep_message: bool = False,
@@ -230,9 +237,10 @@ def error_cooccurrence(classified: DataFrame, codes: Sequence[str] | None = None
 
 def late_arrival_profile(service_logs: DataFrame) -> DataFrame:
     """Per component, delivery delay percentiles (nearest rank), worst delay, late and re-delivered counts."""
+    first = F.min_by(F.struct("component", "ts"), "ingested_at")
     per_event = service_logs.groupBy("event_id").agg(
-        F.first("component").alias("component"),
-        F.first("ts").alias("ts"),
+        first["component"].alias("component"),
+        first["ts"].alias("ts"),
         F.min("ingested_at").alias("first_in"),
         F.count_distinct("ingested_at").alias("copies"),
     )
@@ -251,7 +259,7 @@ def late_arrival_profile(service_logs: DataFrame) -> DataFrame:
 
 def kdc_request_rate(service_logs: DataFrame, component: str = "kdc") -> DataFrame:
     """Per KDC host and UTC minute: requests, replies, failures and all events."""
-    ev = distinct_events(service_logs.where(F.col("component") == component), ["event_id", "host", "ts", "level", "message"])
+    ev = distinct_events(service_logs, ["component", "host", "ts", "level", "message"]).where(F.col("component") == component)
     step = first_word(F.col("message"))
     return (
         ev.select("host", utc_minute(F.col("ts")).alias("minute"), step.alias("step"), is_error_level(F.col("level")).alias("err"))
@@ -351,7 +359,7 @@ def flow_step_times(service_logs: DataFrame) -> DataFrame:
 
     ``reached`` is k when steps 1..k all occur with non-decreasing first times.
     """
-    ev = distinct_events(service_logs.where(F.col("flow_id").isNotNull()), ["event_id", "flow_id", "ts", "message"])
+    ev = distinct_events(service_logs, ["flow_id", "ts", "message"]).where(F.col("flow_id").isNotNull())
     staged = ev.select("flow_id", "ts", first_word(F.col("message")).alias("step")).where(F.col("step").isin(*AUTH_STEPS))
     per_flow = staged.groupBy("flow_id").agg(
         *[F.min(F.when(F.col("step") == s, F.col("ts"))).alias(f"t{i + 1}") for i, s in enumerate(AUTH_STEPS)]

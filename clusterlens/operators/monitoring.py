@@ -131,12 +131,9 @@ def error_rate_anomalies(service_logs: DataFrame, baseline_hours: int = 24, sigm
     on how many events a host sends.
     """
     hour = utc_hour(F.col("ts"))
-    span = service_logs.groupBy("host").agg(F.min(hour).alias("h0"), F.max(hour).alias("h1"))
-    errs = (
-        error_events(service_logs, ["event_id", "host", "ts"])
-        .groupBy("host", hour.alias("hour"))
-        .agg(F.count("*").alias("n"))
-    )
+    ev = distinct_events(service_logs, ["host", "ts", "level"])
+    span = ev.groupBy("host").agg(F.min(hour).alias("h0"), F.max(hour).alias("h1"))
+    errs = ev.where(is_error_level(F.col("level"))).groupBy("host", hour.alias("hour")).agg(F.count("*").alias("n"))
     series = span.select("host", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     filled = series.join(errs, ["host", "hour"], "left").withColumn("errors", F.coalesce("n", F.lit(0)).cast("bigint"))
     bw = Window.partitionBy("host").orderBy("hour").rowsBetween(-baseline_hours, -1)

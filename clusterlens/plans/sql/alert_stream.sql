@@ -1,4 +1,7 @@
-WITH ev AS (SELECT DISTINCT event_id, host, ts, coalesce(upper(trim(level)) IN ('ERROR', 'FATAL'), false) AS e FROM service_logs),
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), ev AS (SELECT event_id, host, ts, coalesce(upper(trim(level)) IN ('ERROR', 'FATAL'), false) AS e FROM evd),
 o AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY ts, event_id) AS pos FROM ev),
 g AS (SELECT *,
   coalesce(max(CASE WHEN NOT e THEN pos END) OVER (PARTITION BY host ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS last_ne,

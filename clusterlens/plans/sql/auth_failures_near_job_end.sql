@@ -1,6 +1,9 @@
-WITH ev_err AS (
-  SELECT DISTINCT event_id, ts, host, component, principal, message
-  FROM service_logs WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), ev_err AS (
+  SELECT event_id, ts, host, component, principal, message
+  FROM evd WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
 ), ce AS (
   SELECT event_id, ts, host, component, principal, message, error_code,
     CASE WHEN error_code IN ('SKEW', 'OOM') THEN 'environment'

@@ -1,6 +1,9 @@
-WITH steps AS (
-  SELECT DISTINCT event_id, flow_id, ts, upper(regexp_extract(message, '^\s*(\S+)', 1)) AS step
-  FROM service_logs WHERE flow_id IS NOT NULL
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), steps AS (
+  SELECT event_id, flow_id, ts, upper(regexp_extract(message, '^\s*(\S+)', 1)) AS step
+  FROM evd WHERE flow_id IS NOT NULL
 ), ft AS (
   SELECT flow_id, min(ts) FILTER (WHERE step = 'AS_REQ') AS t1, min(ts) FILTER (WHERE step = 'AS_REP') AS t2,
     min(ts) FILTER (WHERE step = 'TGS_REQ') AS t3, min(ts) FILTER (WHERE step = 'TGS_REP') AS t4,

@@ -1,4 +1,7 @@
-WITH ev AS (SELECT DISTINCT event_id, host, ts, level FROM service_logs),
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), ev AS (SELECT event_id, host, ts, level FROM evd),
 span AS (SELECT host, min(epoch_us(ts) // 3600000000) AS h0, max(epoch_us(ts) // 3600000000) AS h1 FROM ev GROUP BY host),
 series AS (SELECT host, unnest(range(h0, h1 + 1)) AS h FROM span),
 errs AS (SELECT host, epoch_us(ts) // 3600000000 AS h, count(*) AS n FROM ev WHERE upper(trim(level)) IN ('ERROR', 'FATAL') GROUP BY ALL),

@@ -1,4 +1,7 @@
-WITH k AS (SELECT DISTINCT host, path, principal, kvno FROM keytab_entries
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), k AS (SELECT DISTINCT host, path, principal, kvno FROM keytab_entries
 ), cur AS (
   SELECT principal, kvno AS kdc_kvno FROM (
     SELECT principal, kvno, row_number() OVER (PARTITION BY principal ORDER BY changed_at DESC, kvno DESC) AS rn
@@ -9,8 +12,8 @@ WITH k AS (SELECT DISTINCT host, path, principal, kvno FROM keytab_entries
          WHEN max(kvno) < max(kdc_kvno) THEN 'stale' ELSE 'ahead' END AS status
   FROM k LEFT JOIN cur USING (principal) GROUP BY host, path, principal
 ), ev_err AS (
-  SELECT DISTINCT event_id, ts, host, component, principal, message
-  FROM service_logs WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
+  SELECT event_id, ts, host, component, principal, message
+  FROM evd WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
 ), ce AS (
   SELECT event_id, ts, host, component, principal, message, error_code,
     CASE WHEN error_code IN ('SKEW', 'OOM') THEN 'environment'

@@ -1,4 +1,4 @@
-WITH pe AS (SELECT event_id, any_value(component) AS component, any_value(ts) AS ts, min(ingested_at) AS fi,
+WITH pe AS (SELECT event_id, arg_min(component, ingested_at) AS component, arg_min(ts, ingested_at) AS ts, min(ingested_at) AS fi,
   count(DISTINCT ingested_at) AS copies FROM service_logs GROUP BY event_id),
 d AS (SELECT component, (epoch_us(fi) - epoch_us(ts)) / 1e6 AS d, copies FROM pe),
 a AS (SELECT component, count(*) AS events, list_sort(list(d)) AS ds, max(d) AS max_delay_s,

@@ -1,4 +1,7 @@
-WITH RECURSIVE tedges AS (
+WITH RECURSIVE evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), tedges AS (
   SELECT DISTINCT regexp_extract(principal, '^krbtgt/([^@]+)@(.+)$', 2) AS src, regexp_extract(principal, '^krbtgt/([^@]+)@(.+)$', 1) AS dst
   FROM principal_keys WHERE kdc = 'kdc01' AND regexp_matches(principal, '^krbtgt/([^@]+)@(.+)$')
 ), te AS (SELECT * FROM tedges WHERE src <> dst
@@ -7,8 +10,8 @@ WITH RECURSIVE tedges AS (
   UNION
   SELECT p.src, te.dst, p.hops + 1 FROM tpaths p JOIN te ON te.src = p.dst WHERE p.hops < 4
 ), trust_paths AS (SELECT src AS src_realm, dst AS dst_realm, min(hops)::INT AS hops FROM tpaths WHERE src <> dst GROUP BY src, dst), ev_err AS (
-  SELECT DISTINCT event_id, ts, host, component, principal, message
-  FROM service_logs WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
+  SELECT event_id, ts, host, component, principal, message
+  FROM evd WHERE upper(trim(level)) IN ('ERROR', 'FATAL')
 ), ce AS (
   SELECT event_id, ts, host, component, principal, message, error_code,
     CASE WHEN error_code IN ('SKEW', 'OOM') THEN 'environment'

@@ -1,4 +1,7 @@
-WITH ev AS (SELECT DISTINCT event_id, host, component, ts, message FROM service_logs),
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), ev AS (SELECT event_id, host, component, ts, message FROM evd),
 o AS (SELECT *, contains(lower(message), 'outofmemoryerror') AS m, row_number() OVER (PARTITION BY host, component ORDER BY ts, event_id) AS pos FROM ev),
 mp AS (SELECT host, component, pos FROM o WHERE m)
 SELECT event_id, host, component, ts, m AS is_match, message FROM o

@@ -1,4 +1,6 @@
-SELECT event_id, any_value(ts) AS ts, any_value(host) AS host, any_value(component) AS component, any_value(level) AS level,
-  any_value(principal) AS principal, any_value(kvno) AS kvno, any_value(flow_id) AS flow_id, any_value(message) AS message,
-  min(ingested_at) AS first_ingested_at, count(DISTINCT ingested_at)::INT AS deliveries
-FROM service_logs GROUP BY event_id
+WITH evd AS (
+  SELECT event_id, ts, ingested_at, host, component, level, principal, kvno, flow_id, message
+  FROM service_logs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), d AS (SELECT event_id, count(DISTINCT ingested_at)::INT AS deliveries FROM service_logs GROUP BY event_id)
+SELECT event_id, ts, host, component, level, principal, kvno, flow_id, message, ingested_at AS first_ingested_at, deliveries
+FROM evd JOIN d USING (event_id)
