@@ -315,3 +315,50 @@ def auth_failures_near_job_end(spark, base):
 
 def host_alias_groups(spark, base):
     return graph.host_alias_groups(_t(spark, base, "hosts"))
+
+
+# --------------------------------------------------------------------------- written jobs
+
+
+def _tables(spark, base, names):
+    return {n: _t(spark, base, n) for n in names}
+
+
+def kvno_audit_run(spark, base):
+    """Run the KVNO audit job into a fresh work folder and read its findings back."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    out = jobs.run_kvno_audit(
+        spark, _t(spark, base, "keytab_entries"), _t(spark, base, "principal_keys"), AUDIT_AS_OF, work_path(spark, "kvno_audit")
+    )
+    return spark.read.parquet(out)
+
+
+FLEET_INPUTS = ["hosts", "keytab_entries", "principal_keys", "config_entries", "query_runs"]
+
+
+def fleet_audit_run(spark, base):
+    """Run the nightly fleet audit job and read back the host scorecard."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    paths = jobs.run_fleet_audit(spark, _tables(spark, base, FLEET_INPUTS), AUDIT_AS_OF, work_path(spark, "fleet_audit"))
+    return spark.read.parquet(paths["scorecard"])
+
+
+#: Nightly runs replayed into the findings history: a week before the audit date and the audit date.
+HISTORY_RUNS = ["2026-03-24 00:00:00", AUDIT_AS_OF]
+
+
+def findings_history_merge(spark, base):
+    """Merge the fleet findings of successive nightly runs into a history and read it back."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    tables = _tables(spark, base, FLEET_INPUTS)
+    root = work_path(spark, "findings_history")
+    for as_of in HISTORY_RUNS:
+        findings = fleet.fleet_doctor(*[tables[n] for n in FLEET_INPUTS], as_of)
+        jobs.write_findings_history(spark, root, findings, as_of)
+    return jobs.read_findings_history(spark, root)

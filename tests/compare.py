@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from conftest import FLEET_TABLES
+from support import FLEET_TABLES
 
 
 def duck(base: str, sql: str):
