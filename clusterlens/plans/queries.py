@@ -362,3 +362,48 @@ def findings_history_merge(spark, base):
         findings = fleet.fleet_doctor(*[tables[n] for n in FLEET_INPUTS], as_of)
         jobs.write_findings_history(spark, root, findings, as_of)
     return jobs.read_findings_history(spark, root)
+
+
+# --------------------------------------------------------------------------- estimates and models
+
+
+def distinct_principals_approx(spark, base):
+    from clusterlens.operators import sketches
+
+    return sketches.distinct_principals_approx(_t(spark, base, "service_logs"))
+
+
+def heavy_principals_approx(spark, base):
+    from clusterlens.operators import sketches
+
+    return sketches.heavy_principals(_t(spark, base, "service_logs"), 0.01)
+
+
+def error_message_classifier(spark, base):
+    from clusterlens.operators import models
+
+    return models.error_message_classifier(_classified(spark, base, keep_message=True))
+
+
+def host_anomaly_model(spark, base):
+    from clusterlens.operators import models
+
+    return models.host_anomaly_model(
+        _t(spark, base, "service_logs"), _t(spark, base, "probe_results"), _t(spark, base, "process_metrics"), AUDIT_AS_OF
+    )
+
+
+#: Last full day of the delivered month; the forecast is for the day after.
+FORECAST_LAST_DAY = "2026-03-30"
+
+
+def error_volume_forecast(spark, base):
+    from clusterlens.operators import models
+
+    return models.error_volume_forecast(_classified(spark, base), _t(spark, base, "hosts"), FORECAST_LAST_DAY)
+
+
+def log_template_clustering(spark, base):
+    from clusterlens.operators import models
+
+    return models.log_template_clustering(_classified(spark, base, keep_message=True))
