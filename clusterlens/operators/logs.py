@@ -138,16 +138,20 @@ def match_symptoms(classified: DataFrame, rules: Sequence[tuple] = SYMPTOM_RULES
 
 
 def search_logs(service_logs: DataFrame, include: str, before: int = 2, after: int = 2,
-                keys: Sequence[str] = ("host", "component")) -> DataFrame:
+                keys: Sequence[str] = ("host", "component"), exclude: str | None = None) -> DataFrame:
     """Fleet-wide grep: matching events plus ``before``/``after`` events of context.
 
+    A match contains ``include`` and not ``exclude`` (both without case).
     Events are ranked per (host, component) by (ts, event_id) in time chunks, so
     a busy host never sits in one task. Matches expand to the positions of their
     context rows, which are then picked with an equi-join on (key, position).
     """
     keys = list(keys)
     ev = distinct_events(service_logs, ["event_id", *keys, "ts", "message"])
-    ev = ev.withColumn("is_match", F.lower("message").contains(include.lower()))
+    hit = F.lower("message").contains(include.lower())
+    if exclude:
+        hit = hit & ~F.lower("message").contains(exclude.lower())
+    ev = ev.withColumn("is_match", hit)
     positioned = with_positions(ev, keys, ["ts", "event_id"])
     targets = (
         positioned.where("is_match")
@@ -440,7 +444,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     iso = F.col("l").rlike(ISO_LAYOUT)
 
     def ts_of(text: Column, fmt: str) -> Column:
-        return F.to_timestamp(F.concat(text, F.lit(" +0000")), fmt + " Z")
+        return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
 
     ts_classic = ts_of(F.regexp_extract("l", CLASSIC_LAYOUT, 1), "yyyy-MM-dd HH:mm:ss,SSS")
     ts_iso = ts_of(F.regexp_extract("l", ISO_LAYOUT, 1), "yyyy-MM-dd'T'HH:mm:ss")
@@ -462,6 +466,21 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_logs(raw: DataFrame, pattern: str, fields: Sequence[tuple[str, str]], column: str = "line") -> DataFrame:
+    """Regex groups of ``column`` as typed columns.
+
+    ``fields`` lists (name, Spark type) for groups 1..n. Lines that do not match
+    stay, with ``parsed = false`` and NULL fields; values that do not convert
+    become NULL instead of failing the job.
+    """
+    matched = F.col(column).rlike(pattern)
+    cols = [
+        F.when(matched, F.regexp_extract(column, pattern, i + 1).try_cast(dtype)).alias(name)
+        for i, (name, dtype) in enumerate(fields)
+    ]
+    return raw.select("*", matched.alias("parsed"), *cols)
+
+
 def classify_parsed_lines(parsed_lines: DataFrame, dictionary: Sequence[tuple] = ERROR_DICTIONARY) -> DataFrame:
     """Parsed error lines (ERROR or FATAL) with code, category, root cause and fix."""
     err = parsed_lines.where(F.col("parsed") & F.col("level").isin("ERROR", "FATAL"))
