@@ -100,8 +100,8 @@ def _alert_step(n: int):
         else:
             run, firing, pending = 0, False, []
         for pdf in batches:
-            for ts, eid, err in zip(pdf["ts"], pdf["event_id"], pdf["err"]):
-                pending.append([int(pd.Timestamp(ts).value // 1000), int(eid), bool(err)])
+            for micros, eid, err in zip(pdf["micros"], pdf["event_id"], pdf["err"]):
+                pending.append([int(micros), int(eid), bool(err)])
         watermark = state.getCurrentWatermarkMs() * 1000
         pending.sort()
         ready = [p for p in pending if p[0] <= watermark]
@@ -136,7 +136,10 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
     Events wait in per-host state until the watermark passes them, so arrival
     order does not matter; an event-time timeout processes quiet hosts.
     """
-    ev = deduplicate(events, watermark).select("host", "event_id", "ts", is_error_level(F.col("level")).alias("err"))
+    # Times travel as epoch microseconds so the state function never depends on the session time zone.
+    ev = deduplicate(events, watermark).select(
+        "host", "event_id", "ts", F.unix_micros("ts").alias("micros"), is_error_level(F.col("level")).alias("err")
+    )
     out = ev.groupBy("host").applyInPandasWithState(
         _alert_step(n), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
