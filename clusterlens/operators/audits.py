@@ -338,8 +338,8 @@ def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str =
     by_kvno = Window.partitionBy("principal").orderBy("kvno")
     changes = changes.withColumn("valid_to", F.lead("changed_at").over(by_kvno)).where(F.col("kvno") >= 2)
     ev = (
-        distinct_events(events)
-        .where(F.col("principal").isNotNull() & F.col("kvno").isNotNull())
+        distinct_events(events, ["principal", "kvno", "ts", "host", "level"],
+                        where=F.col("principal").isNotNull() & F.col("kvno").isNotNull())
         .select(
             "principal",
             F.col("kvno").alias("used_kvno"),
@@ -442,8 +442,7 @@ def dormant_principals(principal_keys: DataFrame, events: DataFrame, as_of, days
         principal_keys.where((F.col("kdc") == kdc) & ~F.col("principal").startswith("krbtgt/")), ["principal"]
     ).withColumnRenamed("kvno", "current_kvno")
     seen = (
-        distinct_events(events, ["principal", "ts"])
-        .where(F.col("principal").isNotNull())
+        distinct_events(events, ["principal", "ts"], where=F.col("principal").isNotNull())
         .groupBy("principal")
         .agg(
             F.max("ts").alias("last_seen"),

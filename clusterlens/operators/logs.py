@@ -34,24 +34,39 @@ EVENT_COLUMNS = ["event_id", "ts", "host", "component", "level", "principal", "k
 # --------------------------------------------------------------------------- events
 
 
-def distinct_events(service_logs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_events(service_logs: DataFrame, columns: Sequence[str] | None = None,
+                    where: Column | None = None) -> DataFrame:
     """One row per ``event_id``: the first delivered copy (smallest ``ingested_at``).
 
     Only ``columns`` (default: all event columns) travel through the shuffle,
-    and ``min_by`` combines copies map-side before it.
+    and ``min_by`` combines copies map-side before it. With ``where``, only
+    events whose first copy satisfies it are returned, and only rows satisfying
+    it carry their full columns through the shuffle: which events qualify is
+    decided on a narrow (event_id, ingested_at, flag) projection of all rows.
     """
     cols = [c for c in (columns or EVENT_COLUMNS) if c != "event_id" and c in service_logs.columns]
-    first = F.min_by(F.struct(*cols), F.col("ingested_at")) if cols else None
-    if first is None:
-        return service_logs.select("event_id").distinct()
-    return service_logs.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*")
+
+    def first_copies(df: DataFrame) -> DataFrame:
+        if not cols:
+            return df.select("event_id").distinct()
+        first = F.min_by(F.struct(*cols), F.col("ingested_at"))
+        return df.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*")
+
+    if where is None:
+        return first_copies(service_logs)
+    flag = F.coalesce(where, F.lit(False))
+    qualifying = (
+        service_logs.select("event_id", "ingested_at", flag.alias("_w"))
+        .groupBy("event_id")
+        .agg(F.min_by("_w", "ingested_at").alias("_w"))
+        .where("_w")
+    )
+    return first_copies(service_logs.where(flag)).join(qualifying.select("event_id"), "event_id", "left_semi")
 
 
 def error_events(service_logs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct events whose level is ERROR or FATAL (trimmed, any case)."""
-    cols = list(columns or EVENT_COLUMNS)
-    staged = distinct_events(service_logs, [*cols, "level"] if "level" not in cols else cols)
-    return staged.where(is_error_level(F.col("level"))).select("event_id", *[c for c in cols if c != "event_id"])
+    return distinct_events(service_logs, columns, where=is_error_level(F.col("level")))
 
 
 def classify_errors(service_logs: DataFrame, keep_message: bool = False,
@@ -263,7 +278,7 @@ def late_arrival_profile(service_logs: DataFrame) -> DataFrame:
 
 def kdc_request_rate(service_logs: DataFrame, component: str = "kdc") -> DataFrame:
     """Per KDC host and UTC minute: requests, replies, failures and all events."""
-    ev = distinct_events(service_logs, ["component", "host", "ts", "level", "message"]).where(F.col("component") == component)
+    ev = distinct_events(service_logs, ["host", "ts", "level", "message"], where=F.col("component") == component)
     step = first_word(F.col("message"))
     return (
         ev.select("host", utc_minute(F.col("ts")).alias("minute"), step.alias("step"), is_error_level(F.col("level")).alias("err"))
@@ -349,8 +364,12 @@ def log_volume_daily(service_logs: DataFrame) -> DataFrame:
         F.sum(F.octet_length("message")).cast("bigint").alias("bytes"),
         F.count_if(is_error_level(F.col("level"))).alias("errors"),
     )
-    share = F.col("events") / F.sum("events").over(Window.partitionBy("day"))
-    return agg.withColumn("share", share)
+    # Day totals are a second aggregate joined back on day (one row per day),
+    # so no task ever holds all hosts of a day.
+    totals = agg.groupBy("day").agg(F.sum("events").alias("_day_events"))
+    return agg.join(totals, "day").select(
+        "host", "day", "events", "bytes", "errors", (F.col("events") / F.col("_day_events")).alias("share")
+    )
 
 
 # --------------------------------------------------------------------------- authentication exchanges
@@ -363,7 +382,7 @@ def flow_step_times(service_logs: DataFrame) -> DataFrame:
 
     ``reached`` is k when steps 1..k all occur with non-decreasing first times.
     """
-    ev = distinct_events(service_logs, ["flow_id", "ts", "message"]).where(F.col("flow_id").isNotNull())
+    ev = distinct_events(service_logs, ["flow_id", "ts", "message"], where=F.col("flow_id").isNotNull())
     staged = ev.select("flow_id", "ts", first_word(F.col("message")).alias("step")).where(F.col("step").isin(*AUTH_STEPS))
     per_flow = staged.groupBy("flow_id").agg(
         *[F.min(F.when(F.col("step") == s, F.col("ts"))).alias(f"t{i + 1}") for i, s in enumerate(AUTH_STEPS)]

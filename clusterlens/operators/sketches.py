@@ -29,7 +29,7 @@ def heavy_principals(service_logs: DataFrame, share: float = 0.01) -> DataFrame:
     share of the events costs one partial count per partition. The reported
     count is exact, which satisfies any heavy-hitter error bound.
     """
-    ev = distinct_events(service_logs, ["principal"]).where(F.col("principal").isNotNull())
+    ev = distinct_events(service_logs, ["principal"], where=F.col("principal").isNotNull())
     counts = ev.groupBy("principal").agg(F.count("*").alias("est_events"))
     total = ev.agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
     return (
