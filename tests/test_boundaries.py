@@ -256,3 +256,29 @@ def test_log_files_line_numbers_across_splits(spark, tmp_path):
         assert got[("h1", "/var/log/a.log", i)] == text
     assert got[("h1", "/var/log/b.log.1", 2)] == "" and got[("h1", "/var/log/b.log.1", 3)] == "y"
     assert len(got) == 3003
+
+
+def test_concurrent_peak_matches_a_plain_sweep(spark):
+    rnd = random.Random(5)
+    asof = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
+    base = dt.datetime(2026, 3, 27, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(120):
+        s = base + dt.timedelta(minutes=rnd.choice([0, 60, 1440, rnd.randint(0, 5000)]))
+        e = None if rnd.random() < 0.1 else s + dt.timedelta(minutes=rnd.choice([0, 30, 1440, rnd.randint(1, 3000)]))
+        rows.append((i, rnd.choice(["a", "b"]), s, e))
+    runs = spark.createDataFrame(rows, "run_id bigint, host string, started_at timestamp, ended_at timestamp")
+    want = {}
+    for host in ("a", "b"):
+        spans = [(s, e or asof) for _, h, s, e in rows if h == host]
+        spans = [(s, e) for s, e in spans if e > s]
+        instants = sorted({s for s, _ in spans} | {dt.datetime.combine((s + dt.timedelta(days=k)).date(), dt.time(), dt.timezone.utc)
+                                                   for s, e in spans for k in range((e - s).days + 2)})
+        for t in instants:
+            level = sum(1 for s, e in spans if s <= t < e)
+            if level:
+                key = (host, t.date())
+                want[key] = max(want.get(key, 0), level)
+    for chunk in (600, 3600):
+        got = {(r.host, r.day): r.peak for r in diagnostics.concurrent_queries_peak(runs, "2026-03-31 00:00:00", chunk).collect()}
+        assert got == want
