@@ -1,5 +1,6 @@
 """Readers for the fleet tables and for raw log files."""
 
+from clusterlens.sources.logfiles import read_log_files, read_log_stream, read_logs
 from clusterlens.sources.tables import FLEET_TABLES, read_table
 
-__all__ = ["FLEET_TABLES", "read_table"]
+__all__ = ["FLEET_TABLES", "read_table", "read_logs", "read_log_files", "read_log_stream"]

@@ -282,3 +282,15 @@ def test_concurrent_peak_matches_a_plain_sweep(spark):
     for chunk in (600, 3600):
         got = {(r.host, r.day): r.peak for r in diagnostics.concurrent_queries_peak(runs, "2026-03-31 00:00:00", chunk).collect()}
         assert got == want
+
+
+def test_diff_accepts_maps_and_decimals(spark):
+    schema = "k int, m map<string,int>, d decimal(10,2)"
+    from decimal import Decimal
+
+    left = spark.createDataFrame([(1, {"a": 1, "b": 2}, Decimal("1.50")), (2, {"x": 1}, Decimal("2.00"))], schema)
+    right = spark.createDataFrame([(1, {"b": 2, "a": 1}, Decimal("1.50")), (2, {"x": 2}, Decimal("2.00")), (3, None, None)], schema)
+    bags = sorted((r.side, r.k) for r in diagnostics.diff_bags(left, right, ["k", "m", "d"]).collect())
+    assert bags == [("only_left", 2), ("only_right", 2), ("only_right", 3)]
+    keyed = {r.k: (r.side, list(r.changed_columns)) for r in diagnostics.diff_keyed(left, right, ["k"]).collect()}
+    assert keyed == {2: ("changed", ["m"]), 3: ("only_right", [])}
