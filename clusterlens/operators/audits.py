@@ -324,14 +324,8 @@ def keytab_principal_sprawl(keytab_entries: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- KDC
 
 
-def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMARY_KDC) -> DataFrame:
-    """Per key change on the primary KDC, events that still used an older KVNO.
-
-    A change is current from its own instant up to the next higher-kvno change
-    of the principal. The equi-join on principal keeps this a hash join; the
-    validity range is a post-join filter, and ranges of one principal never
-    overlap, so each event matches at most one change.
-    """
+def old_key_uses(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMARY_KDC) -> tuple[DataFrame, DataFrame]:
+    """(key changes with validity ranges, events that used an older KVNO while a change was current)."""
     from clusterlens.operators.logs import distinct_events
 
     changes = principal_keys.where(F.col("kdc") == kdc).select("principal", "kvno", "changed_at").distinct()
@@ -353,6 +347,18 @@ def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str =
         & (F.col("ts") >= F.col("changed_at"))
         & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
     )
+    return changes, hits
+
+
+def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMARY_KDC) -> DataFrame:
+    """Per key change on the primary KDC, events that still used an older KVNO.
+
+    A change is current from its own instant up to the next higher-kvno change
+    of the principal. The equi-join on principal keeps this a hash join; the
+    validity range is a post-join filter, and ranges of one principal never
+    overlap, so each event matches at most one change.
+    """
+    changes, hits = old_key_uses(principal_keys, events, kdc)
     counts = hits.groupBy("principal", "kvno", "changed_at").agg(
         F.count("*").alias("old_key_events"),
         F.count_if("is_error").alias("error_events"),
@@ -368,6 +374,22 @@ def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str =
     )
 
 
+def rotation_stragglers(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMARY_KDC) -> DataFrame:
+    """Per key change and host, how long the host kept using an older KVNO.
+
+    One row per (principal, kvno, host) with old-key events while that change
+    was current: the count, errors among them, the last such use and how many
+    seconds after the change it came. Hosts at the top are the ones still
+    holding a stale keytab or cached ticket.
+    """
+    _, hits = old_key_uses(principal_keys, events, kdc)
+    return hits.groupBy("principal", "kvno", "changed_at", "host").agg(
+        F.count("*").alias("old_key_events"),
+        F.count_if("is_error").alias("error_events"),
+        F.max("ts").alias("last_old_use"),
+    ).withColumn("lag_s", seconds_between(F.col("changed_at"), F.col("last_old_use")))
+
+
 def kdc_replica_drift(principal_keys: DataFrame, replicas: Sequence[str], primary: str = PRIMARY_KDC) -> DataFrame:
     """Per replica KDC, principals ``missing``, ``extra`` or at a different current KVNO.
 

@@ -407,3 +407,7 @@ def log_template_clustering(spark, base):
     from clusterlens.operators import models
 
     return models.log_template_clustering(_classified(spark, base, keep_message=True))
+
+
+def rotation_stragglers(spark, base):
+    return audits.rotation_stragglers(_t(spark, base, "principal_keys"), _t(spark, base, "service_logs"))
