@@ -446,8 +446,8 @@ def realm_auth_failures(classified_with_message: DataFrame, trust: DataFrame) ->
 
 #: Fleet log layouts: ``YYYY-MM-DD HH:MM:SS,mmm LEVEL [component] text`` and
 #: ``YYYY-MM-DDTHH:MM:SSZ level component: text``.
-CLASSIC_LAYOUT = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) (\S+) \[([^\]\s]+)\] (.*)$"
-ISO_LAYOUT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z (\S+) ([^\s:]+): (.*)$"
+CLASSIC_LAYOUT = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) (\S+) \[([^\]\s]+)\] (.*)\z"
+ISO_LAYOUT = r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z (\S+) ([^\s:]+): (.*)\z"
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -457,7 +457,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     ``parsed = false`` and NULL fields; one trailing carriage return is dropped.
     Times are read as UTC whatever the session time zone is.
     """
-    line = F.regexp_replace("line", r"\r$", "")
+    line = F.regexp_replace("line", r"\r\z", "")
     staged = lines.select("host", "path", "line_no", line.alias("l"))
     classic = F.col("l").rlike(CLASSIC_LAYOUT)
     iso = F.col("l").rlike(ISO_LAYOUT)
