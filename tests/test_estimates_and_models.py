@@ -125,3 +125,35 @@ def test_template_families_cover_every_template(spark):
     tmpl = queries.message_templates(spark, base)
     assert fam.count() == tmpl.count()
     assert fam.groupBy("family_id").agg(F.countDistinct("signature").alias("n")).where("n > 1").count() == 0
+
+
+def test_findings_history_follows_the_runs(spark):
+    """Open, refresh and close findings exactly as two nightly runs say; merging a run again changes nothing."""
+    import datetime as dt
+
+    from clusterlens.operators import fleet
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    base = data_dir("sf0.01")
+    tables = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in queries.FLEET_INPUTS}
+    runs = queries.HISTORY_RUNS
+    found = []
+    root = work_path(spark, "history_test")
+    for as_of in runs:
+        f = fleet.fleet_doctor(*[tables[n] for n in queries.FLEET_INPUTS], as_of)
+        found.append({(r.check, r.host, r.subject) for r in f.select("check", "host", "subject").distinct().collect()})
+        jobs.write_findings_history(spark, root, f, as_of)
+    again = fleet.fleet_doctor(*[tables[n] for n in queries.FLEET_INPUTS], runs[-1])
+    jobs.write_findings_history(spark, root, again, runs[-1])
+    hist = {(r.check, r.host, r.subject): r for r in jobs.read_findings_history(spark, root).collect()}
+    first, second = found
+    t0, t1 = (dt.datetime.fromisoformat(a) for a in runs)
+    assert set(hist) == first | second
+    for key, r in hist.items():
+        if key in first and key in second:
+            assert (r.first_seen, r.last_seen, r.closed_at, r.runs) == (t0, t1, None, 2)
+        elif key in first:
+            assert (r.first_seen, r.last_seen, r.closed_at, r.runs) == (t0, t0, t1, 1)
+        else:
+            assert (r.first_seen, r.last_seen, r.closed_at, r.runs) == (t1, t1, None, 1)
