@@ -6,7 +6,6 @@ All rows here are made up for the tests."""
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from clusterlens.operators import audits, diagnostics, graph, logs, monitoring
 
