@@ -22,26 +22,29 @@ PARSED_COLUMNS = ["host", "path", "line_no", "parsed", "ts", "level", "component
 # --------------------------------------------------------------------------- raw logs
 
 
-def ingest_logs(spark: SparkSession, log_root: str, out: str) -> dict[str, str]:
+def ingest_logs(spark: SparkSession, log_root: str, out: str, files_per_day: int = 16) -> dict[str, str]:
     """Parse every line of the log files below ``log_root``.
 
     Parsed lines go to ``{out}/events`` partitioned by UTC event day; lines
-    that match no layout go to ``{out}/quarantine``. Exact repeats of a
-    (path, line_no) are written once. Day partitions are overwritten
-    dynamically, so a rerun replaces exactly the days it covers.
+    that match no layout go to ``{out}/quarantine``. Each (host, path) is read
+    from one file only, so a log delivered twice is not counted twice. Lines of
+    a day are spread over ``files_per_day`` writers by a hash of their path, so
+    no single task writes a whole day. Day partitions are overwritten
+    dynamically: a rerun replaces exactly the days it covers. The input is
+    scanned once per output rather than cached, since a scan and the regular
+    expressions are cheaper than holding all lines in executor storage.
     """
-    parsed = logs.parse_log_lines(read_log_files(spark, log_root)).dropDuplicates(["path", "line_no"])
-    parsed = parsed.persist()
+    parsed = logs.parse_log_lines(read_log_files(spark, log_root))
     events = parsed.where("parsed").withColumn("day", utc_day(F.col("ts")))
+    spread = F.pmod(F.xxhash64("host", "path"), F.lit(files_per_day))
     (
-        events.repartition("day")
+        events.repartition("day", spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(f"{out}/events")
     )
     parsed.where(~F.col("parsed")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    parsed.unpersist()
     return {"events": f"{out}/events", "quarantine": f"{out}/quarantine"}
 
 
@@ -238,7 +241,7 @@ def read_event_table(spark: SparkSession, root: str, hours: list[str] | None = N
     return out
 
 
-def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> str:
+def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, files_per_hour: int = 4) -> str:
     """Upsert one delivery batch into the event table under ``root``, keyed by event_id.
 
     The table is partitioned by the UTC hour of the event; a batch rewrites only
@@ -246,7 +249,8 @@ def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     per event_id (first delivery's values, smallest ``ingested_at``, the set of
     distinct delivery instants) and written as a new committed version of those
     hours. Merging a batch id that is already committed is skipped; merging the
-    same rows again under a new id leaves the table unchanged.
+    same rows again under a new id leaves the table unchanged. Each hour is
+    written by ``files_per_hour`` tasks (hash of event_id), never by one.
     """
     tag = f"{batch_id:09d}"
     if tag in committed_versions(spark, root):
@@ -264,7 +268,8 @@ def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ingested_set")))).alias("ingested_set"),
     ).select("event_id", "_e.*", "first_ingested_at", "ingested_set")
     merged = merged.withColumn("hour", _hour_tag(F.col("ts")))
-    merged.repartition("hour").write.partitionBy("hour").parquet(attempt_path(root, tag))
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
+    merged.repartition("hour", spread).write.partitionBy("hour").parquet(attempt_path(root, tag))
     return tag
 
 

@@ -293,3 +293,17 @@ def test_diff_accepts_maps_and_decimals(spark):
     assert bags == [("only_left", 2), ("only_right", 2), ("only_right", 3)]
     keyed = {r.k: (r.side, list(r.changed_columns)) for r in diagnostics.diff_keyed(left, right, ["k"]).collect()}
     assert keyed == {2: ("changed", ["m"]), 3: ("only_right", [])}
+
+
+def test_log_file_delivered_twice_is_read_once(spark, tmp_path):
+    import gzip
+
+    from clusterlens.sources.logfiles import read_log_files
+
+    root = tmp_path / "logs"
+    (root / "h1" / "var" / "log").mkdir(parents=True)
+    (root / "h1" / "var" / "log" / "a.log").write_text("one\ntwo\n")
+    with gzip.open(root / "h1" / "var" / "log" / "a.log.gz", "wt") as fh:
+        fh.write("one\ntwo\n")
+    got = sorted((r.path, r.line_no, r.line) for r in read_log_files(spark, str(root)).collect())
+    assert got == [("/var/log/a.log", 1, "one"), ("/var/log/a.log", 2, "two")]
