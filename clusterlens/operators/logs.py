@@ -238,11 +238,11 @@ def error_cooccurrence(classified: DataFrame, codes: Sequence[str] | None = None
         .agg(F.count("*").alias("cells"), F.count_distinct("host").alias("hosts"))
     )
     per_code = cells.groupBy("error_code").agg(F.count("*").alias("n"))
-    # One-row total, joined on a constant key (a broadcast of exactly one row).
-    total = per_cell.agg(F.count("*").alias("all_cells")).withColumn("_one", F.lit(1))
+    # The number of cells is a scalar subquery, evaluated once and inlined.
+    all_cells = per_cell.agg(F.count("*")).scalar()
     a = per_code.select(F.col("error_code").alias("code_a"), F.col("n").alias("cells_a"))
     b = per_code.select(F.col("error_code").alias("code_b"), F.col("n").alias("cells_b"))
-    out = together.join(a, "code_a").join(b, "code_b").withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    out = together.join(a, "code_a").join(b, "code_b").withColumn("all_cells", all_cells)
     return out.select(
         "code_a",
         "code_b",

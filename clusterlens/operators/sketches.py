@@ -31,10 +31,5 @@ def heavy_principals(service_logs: DataFrame, share: float = 0.01) -> DataFrame:
     """
     ev = distinct_events(service_logs, ["principal"], where=F.col("principal").isNotNull())
     counts = ev.groupBy("principal").agg(F.count("*").alias("est_events"))
-    total = ev.agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("est_events") >= F.lit(share) * F.col("_n"))
-        .select("principal", "est_events")
-    )
+    total = ev.agg(F.count("*")).scalar()
+    return counts.where(F.col("est_events") >= F.lit(share) * total).select("principal", "est_events")
