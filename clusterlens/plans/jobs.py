@@ -22,43 +22,42 @@ PARSED_COLUMNS = ["host", "path", "line_no", "parsed", "ts", "level", "component
 # --------------------------------------------------------------------------- raw logs
 
 
-def ingest_logs(spark: SparkSession, log_root: str, out: str, files_per_day: int = 16) -> dict[str, str]:
-    """Parse every line of the log files below ``log_root``.
-
-    Parsed lines go to ``{out}/events`` partitioned by UTC event day; lines
-    that match no layout go to ``{out}/quarantine``. Each (host, path) is read
-    from one file only, so a log delivered twice is not counted twice. Lines of
-    a day are spread over ``files_per_day`` writers by a hash of their path, so
-    no single task writes a whole day. Day partitions are overwritten
-    dynamically: a rerun replaces exactly the days it covers. The input is
-    scanned once per output rather than cached, since a scan and the regular
-    expressions are cheaper than holding all lines in executor storage.
+def ingest_logs(spark: SparkSession, log_root: str, out: str) -> dict[str, str]:
+    """Parse every line of the log files below ``log_root`` in one pass.
+
+    Lines land in ``{out}/lines`` partitioned by ``kind`` and UTC event
+    ``day``: parsed lines under ``kind=events/day=...``, lines that match no
+    layout in the quarantine folder ``kind=quarantine``. Each (host, path) is
+    read from one file only, so a log delivered twice is not counted twice.
+    Lines are written by the tasks that read them, sorted by partition inside
+    each task (one open file at a time): rotated log files cover a day or two,
+    so this needs no shuffle of the lines and no task ever holds a whole day.
+    Partitions are overwritten dynamically, so a rerun replaces exactly the days
+    it covers.
     """
     parsed = logs.parse_log_lines(read_log_files(spark, log_root))
-    events = parsed.where("parsed").withColumn("day", utc_day(F.col("ts")))
-    spread = F.pmod(F.xxhash64("host", "path"), F.lit(files_per_day))
+    staged = parsed.withColumn("kind", F.when(F.col("parsed"), "events").otherwise("quarantine")).withColumn(
+        "day", utc_day(F.col("ts"))
+    )
     (
-        events.repartition("day", spread)
+        staged.sortWithinPartitions("kind", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{out}/events")
+        .partitionBy("kind", "day")
+        .parquet(f"{out}/lines")
     )
-    parsed.where(~F.col("parsed")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return {"events": f"{out}/events", "quarantine": f"{out}/quarantine"}
+    return {"events": f"{out}/lines/kind=events", "quarantine": f"{out}/lines/kind=quarantine"}
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The structured log table written by :func:`ingest_logs` (parsed and quarantined lines)."""
-    events = spark.read.parquet(f"{out}/events").select(*PARSED_COLUMNS)
-    quarantine = spark.read.parquet(f"{out}/quarantine").select(*PARSED_COLUMNS)
-    return events.unionByName(quarantine)
+    return spark.read.parquet(f"{out}/lines").select(*PARSED_COLUMNS)
 
 
 def run_diagnosis(spark: SparkSession, log_root: str, out: str, k: int = 50) -> str:
     """Raw logs to a ranked error report.
 
-    Writes ``{out}/events`` and ``{out}/quarantine`` as :func:`ingest_logs`,
+    Writes the parsed and quarantined lines as :func:`ingest_logs`,
     ``{out}/errors`` (classified error lines with root cause and fix) and
     ``{out}/report`` (top ``k`` codes per component). Returns the report path.
     """
