@@ -1,12 +1,14 @@
 """Whole jobs: read inputs, run operators, write result tables.
 
-Every job writes through Spark's file commit protocol, so a stopped run leaves
-either the previous output or the new one, never a half-written table, and a
-rerun with the same inputs rewrites the same rows (no duplicates).
+Every job writes each output as a new version folder through Spark's file
+commit protocol, and readers take the newest committed version. A stopped run
+therefore leaves the previous version in place, a rerun adds a complete new
+version instead of duplicating rows, and no job ever deletes earlier output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,26 +34,19 @@ def ingest_logs(spark: SparkSession, log_root: str, out: str) -> dict[str, str]:
     Lines are written by the tasks that read them, sorted by partition inside
     each task (one open file at a time): rotated log files cover a day or two,
     so this needs no shuffle of the lines and no task ever holds a whole day.
-    Partitions are overwritten dynamically, so a rerun replaces exactly the days
-    it covers.
+    Each run writes a new committed version of the table.
     """
     parsed = logs.parse_log_lines(read_log_files(spark, log_root))
     staged = parsed.withColumn("kind", F.when(F.col("parsed"), "events").otherwise("quarantine")).withColumn(
         "day", utc_day(F.col("ts"))
     )
-    (
-        staged.sortWithinPartitions("kind", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "day")
-        .parquet(f"{out}/lines")
-    )
-    return {"events": f"{out}/lines/kind=events", "quarantine": f"{out}/lines/kind=quarantine"}
+    version = write_version(staged.sortWithinPartitions("kind", "day").write.partitionBy("kind", "day"), f"{out}/lines")
+    return {"events": f"{version}/kind=events", "quarantine": f"{version}/kind=quarantine"}
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The structured log table written by :func:`ingest_logs` (parsed and quarantined lines)."""
-    return spark.read.parquet(f"{out}/lines").select(*PARSED_COLUMNS)
+    return spark.read.parquet(latest_version(spark, f"{out}/lines")).select(*PARSED_COLUMNS)
 
 
 def run_diagnosis(spark: SparkSession, log_root: str, out: str, k: int = 50) -> str:
@@ -64,14 +59,12 @@ def run_diagnosis(spark: SparkSession, log_root: str, out: str, k: int = 50) ->
     ingest_logs(spark, log_root, out)
     parsed = read_ingested(spark, out)
     errors = logs.classify_parsed_lines(parsed)
-    errors.write.mode("overwrite").parquet(f"{out}/errors")
-    classified = spark.read.parquet(f"{out}/errors")
+    classified = spark.read.parquet(write_version(errors.write, f"{out}/errors"))
     ranked = logs.top_problems(classified, "component", k, count_name="lines")
     report = ranked.join(
         classified.select("error_code", "category").distinct(), "error_code", "left"
     ).select("component", "error_code", "category", "lines", "hosts", "first_seen", "last_seen", F.col("rank").cast("int"))
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return f"{out}/report"
+    return write_version(report.write, f"{out}/report")
 
 
 # --------------------------------------------------------------------------- audits
@@ -80,8 +73,7 @@ def run_diagnosis(spark: SparkSession, log_root: str, out: str, k: int = 50) ->
 def run_kvno_audit(spark: SparkSession, keytab_entries: DataFrame, principal_keys: DataFrame, as_of, out: str) -> str:
     """Write every keytab whose key version does not match the primary KDC."""
     findings = audits.audit_kvno(keytab_entries, principal_keys, as_of).where(F.col("status") != "ok")
-    findings.write.mode("overwrite").parquet(out)
-    return out
+    return write_version(findings.write, out)
 
 
 def run_fleet_audit(spark: SparkSession, tables: dict[str, DataFrame], as_of, out: str) -> dict[str, str]:
@@ -91,10 +83,10 @@ def run_fleet_audit(spark: SparkSession, tables: dict[str, DataFrame], as_of, ou
         tables["hosts"], tables["keytab_entries"], tables["principal_keys"], tables["config_entries"],
         tables["query_runs"], as_of,
     )
-    findings.withColumn("as_of", ts_lit(as_of)).write.mode("overwrite").parquet(f"{out}/findings")
-    written = spark.read.parquet(f"{out}/findings")
-    fleet.health_scorecard(tables["hosts"], written).write.mode("overwrite").parquet(f"{out}/scorecard")
-    return {"findings": f"{out}/findings", "scorecard": f"{out}/scorecard"}
+    found = write_version(findings.withColumn("as_of", ts_lit(as_of)).write, f"{out}/findings")
+    written = spark.read.parquet(found)
+    score = write_version(fleet.health_scorecard(tables["hosts"], written).write, f"{out}/scorecard")
+    return {"findings": found, "scorecard": score}
 
 
 HISTORY_KEY = ["check", "host", "subject"]
@@ -178,6 +170,22 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_version(writer, root: str) -> str:
+    """Write a new version below ``root`` (tagged with the current UTC time) and return its folder."""
+    tag = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = attempt_path(root, tag)
+    writer.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Folder of the newest committed version below ``root``."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed version below {root}")
+    return versions[max(versions)]
+
+
 def attempt_path(root: str, tag: str) -> str:
     """A fresh folder for one attempt at writing version ``tag``."""
     return f"{root}/v_{tag}_{uuid.uuid4().hex[:12]}"

@@ -4,8 +4,8 @@ Every stream de-duplicates re-delivered events by ``event_id`` within the
 event-time watermark (state for an id is dropped once the watermark passes
 it), checkpoints its progress, and writes with a sink that survives restarts:
 file sinks commit each micro-batch once, and ``foreachBatch`` sinks write each
-batch to a folder named by its batch id, so a replayed batch rewrites the same
-folder instead of adding rows.
+batch to a folder named by its batch id, whose reader keeps one row per key,
+so a replayed batch cannot add rows.
 
 Windows and sessions are emitted in append mode once the watermark passes
 their end, i.e. each row is final when written.
@@ -152,16 +152,17 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
 def start_log_tail(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Parse raw lines of newly arrived log files and append them.
 
-    Each micro-batch is written to ``{sink}/events/batch=<id>`` and unparsed
-    lines to ``{sink}/quarantine/batch=<id>``; a replayed batch overwrites its
-    own folders. :func:`read_log_tail` returns each (path, line_no) once.
+    Each micro-batch is appended to ``{sink}/events/batch=<id>`` and unparsed
+    lines to ``{sink}/quarantine/batch=<id>``; a batch replayed after a failure
+    appends the same lines again, and :func:`read_log_tail` returns each
+    (path, line_no) once.
     """
     parsed = logs.parse_log_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where("parsed").write.mode("overwrite").parquet(f"{sink}/events/batch={batch_id}")
-        batch.where(~F.col("parsed")).write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        batch.where("parsed").write.mode("append").parquet(f"{sink}/events/batch={batch_id}")
+        batch.where(~F.col("parsed")).write.mode("append").parquet(f"{sink}/quarantine/batch={batch_id}")
         batch.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -307,3 +307,18 @@ def test_log_file_delivered_twice_is_read_once(spark, tmp_path):
         fh.write("one\ntwo\n")
     got = sorted((r.path, r.line_no, r.line) for r in read_log_files(spark, str(root)).collect())
     assert got == [("/var/log/a.log", 1, "one"), ("/var/log/a.log", 2, "two")]
+
+
+def test_rerun_adds_a_version_and_keeps_earlier_output(spark, tmp_path):
+    from clusterlens.plans import jobs
+
+    root = tmp_path / "logs"
+    (root / "h1" / "var" / "log").mkdir(parents=True)
+    (root / "h1" / "var" / "log" / "a.log").write_text("2026-03-01 00:00:00,000 ERROR [hdfs] clock skew too great\njunk\n")
+    out = str(tmp_path / "out")
+    first = jobs.ingest_logs(spark, str(root), out)
+    second = jobs.ingest_logs(spark, str(root), out)
+    assert first != second
+    assert len(jobs.committed_versions(spark, f"{out}/lines")) == 2
+    rows = sorted((r.line_no, r.parsed, r.level) for r in jobs.read_ingested(spark, out).collect())
+    assert rows == [(1, True, "ERROR"), (2, False, None)]
