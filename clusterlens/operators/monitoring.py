@@ -44,18 +44,20 @@ def failure_rates(service_logs: DataFrame, by: Sequence[str] = ("host",), window
     )
 
 
-def alert_transitions(service_logs: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Per host in (ts, event_id) order: ``firing`` at the n-th consecutive error of a
-    clear host, ``resolved`` at the next non-error event.
+def alert_segment(ev: DataFrame, n: int = 3, carry: DataFrame | None = None,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Alert transitions of one segment of events, and each host's state after it.
+
+    ``ev`` has one row per event with host, event_id, ts and a boolean ``err``.
+    ``carry`` gives, per host, the length of the run of errors the host ended
+    the previous segment with (``run``, capped at ``n``; ``n`` means firing).
+    Returns (transitions, end state with ``run`` per host seen in the segment).
 
     The alert state only depends on the length of the current run of errors:
     firing is the n-th error of a run, resolved is the event right after a run
     of at least n errors. Run lengths come from the position of the last
     non-error event, a running maximum that is carried across chunks.
     """
-    ev = distinct_events(service_logs, ["event_id", "host", "ts", "level"]).select(
-        "event_id", "host", "ts", is_error_level(F.col("level")).alias("err")
-    )
     keys = ["host"]
     w = chunk_window(keys, ["ts", "event_id"])
     staged = ev.withColumn("_chunk", time_bucket(F.col("ts"), chunk_seconds)).withColumn("_rn", F.row_number().over(w))
@@ -70,15 +72,37 @@ def alert_transitions(service_logs: DataFrame, n: int = 3, chunk_seconds: int =
     sw = summary_window(keys).rowsBetween(_BEFORE, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(sw), F.lit(0)))
     summary = summary.withColumn("_carry", F.max(F.col("_offset") + F.col("_ne_rn")).over(sw))
-    joined = staged.join(summary.select(*keys, "_chunk", "_offset", "_carry"), [*keys, "_chunk"])
+    summary = summary.withColumn("_last_ne", F.col("_offset") + F.col("_ne_rn"))
+    if carry is not None:
+        summary = summary.join(carry.select("host", F.col("run").alias("_r0")), "host", "left")
+    else:
+        summary = summary.withColumn("_r0", F.lit(0))
+    summary = summary.withColumn("_r0", F.coalesce("_r0", F.lit(0)))
+    joined = staged.join(summary.select(*keys, "_chunk", "_offset", "_carry", "_r0"), [*keys, "_chunk"])
     pos = F.col("_offset") + F.col("_rn")
-    last_ne = F.coalesce(F.greatest(F.col("_offset") + F.col("_ne_upto"), F.col("_carry")), F.lit(0))
-    prev_ne = F.coalesce(F.greatest(F.col("_offset") + F.col("_ne_before"), F.col("_carry")), F.lit(0))
+    last_ne = F.greatest(F.col("_offset") + F.col("_ne_upto"), F.col("_carry"))
+    prev_ne = F.greatest(F.col("_offset") + F.col("_ne_before"), F.col("_carry"))
+    run = F.when(last_ne.isNotNull(), pos - last_ne).otherwise(pos + F.col("_r0"))
+    run_before = F.when(prev_ne.isNotNull(), pos - 1 - prev_ne).otherwise(pos - 1 + F.col("_r0"))
     state = (
-        F.when(F.col("err") & ((pos - last_ne) == n), "firing")
-        .when(~F.col("err") & ((pos - 1 - prev_ne) >= n), "resolved")
+        F.when(F.col("err") & (run == n), "firing")
+        .when(~F.col("err") & (run_before >= n), "resolved")
+    )
+    transitions = joined.select("host", "event_id", "ts", state.alias("state")).where(F.col("state").isNotNull())
+    end = summary.groupBy("host").agg(
+        F.sum("_n").alias("_total"), F.max("_last_ne").alias("_last"), F.max("_r0").alias("_r0")
+    )
+    end_run = F.when(F.col("_last").isNotNull(), F.col("_total") - F.col("_last")).otherwise(F.col("_total") + F.col("_r0"))
+    return transitions, end.select("host", F.least(end_run, F.lit(n)).cast("int").alias("run"))
+
+
+def alert_transitions(service_logs: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Per host in (ts, event_id) order: ``firing`` at the n-th consecutive error of a
+    clear host, ``resolved`` at the next non-error event. See :func:`alert_segment`."""
+    ev = distinct_events(service_logs, ["event_id", "host", "ts", "level"]).select(
+        "event_id", "host", "ts", is_error_level(F.col("level")).alias("err")
     )
-    return joined.select("host", "event_id", "ts", state.alias("state")).where(F.col("state").isNotNull())
+    return alert_segment(ev, n, None, chunk_seconds)[0]
 
 
 def incident_sessions(service_logs: DataFrame, gap_seconds: int = 1800, by: Sequence[str] = ("host",),

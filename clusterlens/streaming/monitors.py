@@ -13,14 +13,9 @@ their end, i.e. each row is final when written.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterlens.functions.text import is_error_level
 from clusterlens.operators import logs
@@ -82,68 +77,86 @@ def start_incidents(events: DataFrame, sink: str, checkpoint: str, gap: str = "3
     return _start(agg.select("host", "started_at", "ended_at", "errors"), sink, checkpoint, available_now)
 
 
-# --------------------------------------------------------------------------- alert state machine
-
-ALERT_OUTPUT = "host string, event_id bigint, ts timestamp, state string"
-ALERT_STATE = "run int, firing boolean, pending string"
-
-
-def _alert_step(n: int):
-    """State function for one host: buffer events until the watermark passes them,
-    then walk them in (ts, event_id) order through the clear/firing machine."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host = key[0]
-        if state.exists:
-            run, firing, pending_json = state.get
-            pending = json.loads(pending_json)
-        else:
-            run, firing, pending = 0, False, []
-        for pdf in batches:
-            for micros, eid, err in zip(pdf["micros"], pdf["event_id"], pdf["err"]):
-                pending.append([int(micros), int(eid), bool(err)])
-        watermark = state.getCurrentWatermarkMs() * 1000
-        pending.sort()
-        ready = [p for p in pending if p[0] <= watermark]
-        rest = [p for p in pending if p[0] > watermark]
-        rows = []
-        for micros, eid, err in ready:
-            if err:
-                run += 1
-                if not firing and run == n:
-                    firing = True
-                    rows.append((host, eid, micros, "firing"))
-            else:
-                if firing:
-                    rows.append((host, eid, micros, "resolved"))
-                firing = False
-                run = 0
-        state.update((run, firing, json.dumps(rest)))
-        if rest:
-            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
-        if rows:
-            out = pd.DataFrame(rows, columns=["host", "event_id", "micros", "state"])
-            out["ts"] = pd.to_datetime(out.pop("micros"), unit="us", utc=True)
-            yield out[["host", "event_id", "ts", "state"]]
-
-    return step
+# --------------------------------------------------------------------------- alert transitions
+
+
+def _seconds(interval: str) -> int:
+    value, unit = interval.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    return int(value) * scale[unit.rstrip("s")]
 
 
 def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, watermark: str = DEFAULT_WATERMARK,
-                 available_now: bool = False) -> StreamingQuery:
+                 available_now: bool = False, chunk_seconds: int = 3600) -> StreamingQuery:
     """Alert transitions per host: firing at the n-th consecutive error, resolved at the next non-error.
 
-    Events wait in per-host state until the watermark passes them, so arrival
-    order does not matter; an event-time timeout processes quiet hosts.
+    Each micro-batch appends its de-duplicated events to ``{sink}/_pending``
+    (partitioned by event hour), then finalises the events that the watermark
+    has passed since the previous batch with the batch operator
+    :func:`~clusterlens.operators.monitoring.alert_segment`, which is parallel
+    within a host. Between batches only one small row per host is kept: the
+    length of the run of errors the host ended on. Transitions and that state
+    are written as versions tagged with the batch id, so a replayed batch is
+    skipped or rewrites the same version, and no per-host buffer of events ever
+    sits in a single task.
     """
-    # Times travel as epoch microseconds so the state function never depends on the session time zone.
+    from clusterlens.operators.monitoring import alert_segment
+    from clusterlens.plans.jobs import attempt_path, committed_versions
+
+    delay_us = _seconds(watermark) * 1_000_000
     ev = deduplicate(events, watermark).select(
-        "host", "event_id", "ts", F.unix_micros("ts").alias("micros"), is_error_level(F.col("level")).alias("err")
-    )
-    out = ev.groupBy("host").applyInPandasWithState(
-        _alert_step(n), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        "host", "event_id", "ts", is_error_level(F.col("level")).alias("err"),
+        F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("bigint").alias("bucket"),
     )
-    return _start(out, sink, checkpoint, available_now)
+    pending_root, state_root, out_root = f"{sink}/_pending", f"{sink}/_state", f"{sink}/transitions"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tag = f"{batch_id:012d}"
+        states = committed_versions(spark, state_root)
+        if tag in states:
+            return
+        batch_max = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        if batch_max is not None:
+            batch.write.mode("append").partitionBy("bucket").parquet(pending_root)
+        earlier = [t for t in states if t < tag]
+        prev = spark.read.parquet(states[max(earlier)]) if earlier else None
+        prev_max = prev.where(F.col("host").isNull()).first()["max_us"] if prev is not None else None
+        new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
+        if new_max is None or new_max == prev_max:
+            return
+        lo = None if prev_max is None else prev_max - delay_us
+        hi = new_max - delay_us
+        segment = spark.read.parquet(pending_root)
+        us = F.unix_micros("ts")
+        cond = (us < hi) & (F.col("bucket") <= hi // (chunk_seconds * 1_000_000))
+        if lo is not None:
+            cond = cond & (us >= lo) & (F.col("bucket") >= lo // (chunk_seconds * 1_000_000))
+        segment = segment.where(cond).dropDuplicates(["event_id"]).select("host", "event_id", "ts", "err")
+        carry = prev.where(F.col("host").isNotNull()).select("host", "run") if prev is not None else None
+        transitions, end = alert_segment(segment, n, carry, chunk_seconds)
+        transitions.write.parquet(attempt_path(out_root, tag))
+        runs = end if carry is None else carry.join(end.withColumnRenamed("run", "_new"), "host", "full_outer").select(
+            "host", F.coalesce("_new", "run").alias("run")
+        )
+        meta = spark.createDataFrame([(None, None, new_max)], "host string, run int, max_us bigint")
+        runs.select("host", "run", F.lit(None).cast("bigint").alias("max_us")).unionByName(meta).write.parquet(
+            attempt_path(state_root, tag)
+        )
+
+    writer = ev.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Transitions written by :func:`start_alerts` (one committed version per batch)."""
+    from clusterlens.plans.jobs import committed_versions
+
+    versions = committed_versions(spark, f"{sink}/transitions")
+    if not versions:
+        return spark.createDataFrame([], "host string, event_id bigint, ts timestamp, state string")
+    return spark.read.parquet(*versions.values())
 
 
 # --------------------------------------------------------------------------- raw log files

@@ -7,6 +7,8 @@ import datetime as dt
 import random
 
 
+from pyspark.sql import functions as F
+
 from clusterlens.operators import audits, diagnostics, graph, logs, monitoring
 
 T0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
@@ -322,3 +324,15 @@ def test_rerun_adds_a_version_and_keeps_earlier_output(spark, tmp_path):
     assert len(jobs.committed_versions(spark, f"{out}/lines")) == 2
     rows = sorted((r.line_no, r.parsed, r.level) for r in jobs.read_ingested(spark, out).collect())
     assert rows == [(1, True, "ERROR"), (2, False, None)]
+
+
+def test_alert_segments_compose(spark):
+    """Alerts over two time segments, carrying each host's run, equal alerts over all events."""
+    rows = _random_events(13, n=500)
+    ev = events(spark, rows).select("event_id", "host", "ts", F.coalesce(F.upper(F.trim("level")).isin("ERROR", "FATAL"), F.lit(False)).alias("err"))
+    whole, _ = monitoring.alert_segment(ev, 3)
+    cut = T0 + dt.timedelta(hours=3)
+    first, carry = monitoring.alert_segment(ev.where(F.col("ts") < cut), 3)
+    second, _ = monitoring.alert_segment(ev.where(F.col("ts") >= cut), 3, carry)
+    got = {tuple(r) for r in first.unionByName(second).collect()}
+    assert got == {tuple(r) for r in whole.collect()}
