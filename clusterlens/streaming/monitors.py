@@ -22,6 +22,7 @@ from clusterlens.operators import logs
 from clusterlens.plans.jobs import PARSED_COLUMNS
 
 DEFAULT_WATERMARK = "72 hours"
+DAY_US = 86_400_000_000
 
 
 def read_event_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -91,7 +92,8 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
     """Alert transitions per host: firing at the n-th consecutive error, resolved at the next non-error.
 
     Each micro-batch appends its de-duplicated events to ``{sink}/_pending``
-    (partitioned by event hour), then finalises the events that the watermark
+    (partitioned by event day, so each batch reads back only the days it can
+    finalise), then finalises the events that the watermark
     has passed since the previous batch with the batch operator
     :func:`~clusterlens.operators.monitoring.alert_segment`, which is parallel
     within a host. Between batches only one small row per host is kept: the
@@ -106,7 +108,7 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
     delay_us = _seconds(watermark) * 1_000_000
     ev = deduplicate(events, watermark).select(
         "host", "event_id", "ts", is_error_level(F.col("level")).alias("err"),
-        F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("bigint").alias("bucket"),
+        F.floor(F.unix_micros("ts") / F.lit(DAY_US)).cast("bigint").alias("day_no"),
     )
     pending_root, state_root, out_root = f"{sink}/_pending", f"{sink}/_state", f"{sink}/transitions"
 
@@ -118,7 +120,7 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
             return
         batch_max = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         if batch_max is not None:
-            batch.write.mode("append").partitionBy("bucket").parquet(pending_root)
+            batch.write.mode("append").partitionBy("day_no").parquet(pending_root)
         earlier = [t for t in states if t < tag]
         prev = spark.read.parquet(states[max(earlier)]) if earlier else None
         prev_max = prev.where(F.col("host").isNull()).first()["max_us"] if prev is not None else None
@@ -129,9 +131,9 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
         hi = new_max - delay_us
         segment = spark.read.parquet(pending_root)
         us = F.unix_micros("ts")
-        cond = (us < hi) & (F.col("bucket") <= hi // (chunk_seconds * 1_000_000))
+        cond = (us < hi) & (F.col("day_no") <= hi // DAY_US)
         if lo is not None:
-            cond = cond & (us >= lo) & (F.col("bucket") >= lo // (chunk_seconds * 1_000_000))
+            cond = cond & (us >= lo) & (F.col("day_no") >= lo // DAY_US)
         segment = segment.where(cond).dropDuplicates(["event_id"]).select("host", "event_id", "ts", "err")
         carry = prev.where(F.col("host").isNotNull()).select("host", "run") if prev is not None else None
         transitions, end = alert_segment(segment, n, carry, chunk_seconds)
