@@ -336,3 +336,17 @@ def test_alert_segments_compose(spark):
     second, _ = monitoring.alert_segment(ev.where(F.col("ts") >= cut), 3, carry)
     got = {tuple(r) for r in first.unionByName(second).collect()}
     assert got == {tuple(r) for r in whole.collect()}
+
+
+def test_generic_parser_keeps_unmatched_lines(spark):
+    raw = spark.createDataFrame([("2026-03 x",), ("junk",), ("2026-13 y",)], "line string")
+    got = [(r.parsed, r.year, r.month) for r in logs.parse_logs(raw, r"^(\d{4})-(\d{2})", [("year", "int"), ("month", "int")]).collect()]
+    assert got == [(True, 2026, 3), (False, None, None), (True, 2026, 13)]
+
+
+def test_search_exclude_and_context_per_component(spark):
+    rows = [(1, 0, "h", "ERROR", "OutOfMemoryError in worker"), (2, 1, "h", "INFO", "a"), (3, 2, "h", "INFO", "b"),
+            (4, 3, "h", "INFO", "c"), (5, 4, "h", "ERROR", "OutOfMemoryError expected in test")]
+    ev = events(spark, rows)
+    got = {r.event_id: r.is_match for r in logs.search_logs(ev, "outofmemoryerror", 1, 1, exclude="expected").collect()}
+    assert got == {1: True, 2: False}
