@@ -7,13 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every clusterlens session should carry. Times are reported in UTC and
-#: adaptive execution coalesces small shuffles and splits skewed join partitions.
+#: Settings every clusterlens session should carry. Times are reported in UTC,
+#: adaptive execution coalesces small shuffles and splits skewed join
+#: partitions, and streaming session windows merge a partition's sessions
+#: before the shuffle, so a busy host sends merged bursts, not every event.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
 }
 
