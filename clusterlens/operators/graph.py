@@ -80,28 +80,37 @@ def reachability(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         frontier = new
 
 
-def connected_components(links: DataFrame, node: str = "node", token: str = "token", max_rounds: int = 100) -> DataFrame:
-    """Connected components of nodes that share any token (a bipartite node-token graph).
-
-    Min-label propagation: each token takes the smallest label of its nodes and
-    each node the smallest label of its tokens, until no label changes. Both
-    steps are aggregations with map-side combining, so a token shared by a huge
-    number of nodes is not a hot spot. Returns (node, component) with the
-    component named by its smallest node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph with edges ``src`` - ``dst``.
+
+    Alternates two steps that replace edges until every component is a star
+    around its smallest node: each node links its larger neighbours, then its
+    smaller ones, to the smallest node it sees. Chains halve with every round,
+    so a chain of n nodes takes about log(n) rounds. Minima are aggregated
+    before rows are joined back; no task holds all neighbours of a node.
+
+    Returns (``node``, ``component``) for every node of ``edges``, the component
+    named by its smallest node. Edges with a null end are ignored.
     """
-    pairs = _cut(links.select(F.col(node).alias("node"), F.col(token).alias("token")).distinct())
-    labels = _cut(pairs.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        token_label = pairs.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl"))
-        node_label = pairs.join(token_label, "token").groupBy("node").agg(F.min("tl").alias("nl"))
-        updated = labels.join(node_label, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"), (F.col("nl") < F.col("label")).alias("changed")
-        )
-        updated = _cut(updated)
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).isEmpty():
+    ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = _cut(ends.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    before = None
+    while True:
+        both = links.union(links.select("b", "a")).where(F.col("a") != F.col("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        up = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = up.groupBy("a").agg(F.min("b").alias("m"))
+        down = up.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = _cut(down.union(least.select("a", F.col("m").alias("b"))).distinct())
+        # Equal sums over the edges' hashes: nothing has changed since the last round.
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        links, before = stars, now
+    nodes = ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct()
+    return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
+    )
 
 
 # --------------------------------------------------------------------------- applications
@@ -139,7 +148,9 @@ def host_alias_groups(hosts: DataFrame) -> DataFrame:
         .unionByName(hosts.select("host", F.concat(F.lit("fq:"), norm_name(F.col("fqdn"))).alias("token")))
         .where(F.col("token").isNotNull())
     )
-    comps = connected_components(links, "host", "token")
+    links = links.where(F.col("host").isNotNull())
+    first = links.groupBy("token").agg(F.min("host").alias("dst"))
+    comps = connected_components(links.join(first, "token").select(F.col("host").alias("src"), "dst"))
     sizes = comps.groupBy("component").agg(F.count("*").alias("group_size"))
     return (
         comps.join(sizes, "component")
