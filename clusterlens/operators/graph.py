@@ -93,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     named by its smallest node. Edges with a null end are ignored.
     """
     ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    links = _cut(ends.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    links = first_links = _cut(ends.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a")).where(F.col("a") != F.col("b"))
@@ -107,7 +107,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         links, before = stars, now
-    nodes = ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct()
+    nodes = first_links.select(F.col("a").alias("node")).union(first_links.select("b")).distinct()
     return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component")
     )
