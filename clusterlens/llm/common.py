@@ -12,6 +12,9 @@ from clusterlens.session import checkpoint_root, work_path
 #: A word is a run of characters other than the ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Spark's setting to remove a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged."""
@@ -24,9 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later jobs reread files instead of recomputing, whichever executors are
     lost, and Spark knows the table's true size when it plans a join.
     """
-    path = work_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, "llm", name)
+    # Nothing reads this job's shuffle files again once the table is written.
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from clusterlens.llm.mixing import mixing_plan
 from clusterlens.llm.quality import judge_quality
 from clusterlens.llm.simhash import near_duplicates
 from clusterlens.llm.token_file import token_index, write_tokens
+from clusterlens.llm.suffixes import remove_repeated_passages
 from clusterlens.llm.toxicity import score_toxicity
 from clusterlens.llm.urls import Rule, filter_urls
 from clusterlens.session import work_path
@@ -100,3 +101,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents contain which benchmark items, whole or in reordered passages."""
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats passages that occur earlier in the corpus."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).drop("kept_text")
