@@ -10,8 +10,11 @@ end, so that all chunks decode side by side.
 
 from __future__ import annotations
 
+import re
+import string
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -30,9 +33,11 @@ CHUNK = 128
 #: Characters after which a block ends.
 BLOCK_CHARS = 1 << 20
 #: Pieces of text whose ids a task remembers.
-CACHED_PIECES = 3 << 19
-#: New pieces encoded as one text.
-JOINED_PIECES = 1 << 14
+CACHED_PIECES = 3 << 18
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +99,9 @@ def unpack(words: np.ndarray, chunk_ends: np.ndarray, n: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes whole texts with a byte-level tokenizer, each different piece between blanks once.
 
-    Byte-level pre-tokenizers always cut before a single blank between two
-    other characters, so a text's ids are those of its pieces, each with the
-    blank before it. Texts with several blanks in a row, or one at the end, are
-    encoded whole.
+    Byte-level pre-tokenizers cut before the last blank of a run, so a text's
+    ids are those of its pieces, each with the blank or line end before it.
+    Texts with three blanks in a row, or two at the end, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -109,39 +113,51 @@ class PieceEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.punctuation: dict[str, list[int]] = {"": []}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pretoken(self, text: str) -> list[int]:
+        """The ids of a text that the pre-tokenizer would not cut."""
+        return [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(BYTE_LEVEL))]
+
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces not seen before: many in one text, between line ends, but those with blanks inside alone."""
-        new = {p for p in set(pieces) if p not in self.known}
-        joined = [p for p in new if p.split() == [p]]
-        alone = list(new.difference(joined))
-        ids, sizes = [], []
-        for at in range(0, len(joined), JOINED_PIECES):
-            found = self._encode(["".join(f" {p}\n" for p in joined[at : at + JOINED_PIECES])])[0]
-            breaks = found == self.line_end
-            sizes.append(np.diff(np.flatnonzero(breaks), prepend=-1) - 1)
-            ids.append(found[~breaks])
-        found = self._encode([" " + p for p in alone])
+        """Encode new pieces: words with punctuation after them as two pre-tokens, all others by the whole tokenizer."""
+        found: dict[str, list[int]] = {}
+        others = []
+        for p in set(pieces):
+            first = p[:1] == "\n"
+            word = p[first:].rstrip(string.punctuation)
+            if word.isalpha():
+                after = p[first + len(word) :]
+                if after not in self.punctuation:
+                    self.punctuation[after] = self._pretoken(after)
+                ids = [self.line_end, *self._pretoken(word)] if first else self._pretoken(" " + word)
+                found[p] = ids + self.punctuation[after]
+            else:
+                others.append(p)
+        encoded = self._encode([p if p[:1] == "\n" else " " + p for p in others])
         n = len(self.known)
-        self.known.update(zip([*joined, *alone], range(n, n + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, *ids, *found])
-        sizes = np.concatenate([*sizes, np.array([len(x) for x in found], np.int64)])
+        self.known.update(zip([*found, *others], range(n, n + len(found) + len(others)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found.values()), np.uint32), *encoded])
+        sizes = np.array([len(x) for x in chain(found.values(), encoded)], np.int64)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [i for i, t in enumerate(texts) if "  " in t or t.endswith(" ")]
-        split = [t.split(" ") for t in texts]
+        whole = [i for i, t in enumerate(texts) if LONG_BLANK.search(t)]
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
         for i in whole:
             split[i] = [""]
         heads = self._encode([p[0] for p in split])
         pieces = [p for parts in split for p in parts[1:]]
         if len(self.known) > CACHED_PIECES:
             self._forget()
-        self._learn(pieces)
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        at = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(at < 0)
+        new = [pieces[i] for i in unknown]
+        self._learn(new)
+        at[unknown] = [self.known[p] for p in new]
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
