@@ -37,6 +37,7 @@ CACHED_PIECES = 3 << 18
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+BYTE_LEVEL_BLANK = chr(BYTE_LEVEL[32])
 LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
 
 
@@ -120,7 +121,8 @@ class PieceEncoder:
 
     def _pretoken(self, text: str) -> list[int]:
         """The ids of a text that the pre-tokenizer would not cut."""
-        return [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(BYTE_LEVEL))]
+        in_vocabulary = text.replace(" ", BYTE_LEVEL_BLANK) if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LEVEL)
+        return [t.id for t in self.tokenizer.model.tokenize(in_vocabulary)]
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces: words with punctuation after them as two pre-tokens, all others by the whole tokenizer."""
