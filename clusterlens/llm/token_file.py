@@ -14,6 +14,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -32,8 +33,8 @@ DENSE = 6
 CHUNK = 128
 #: Characters after which a block ends.
 BLOCK_CHARS = 1 << 20
-#: Pieces of text whose ids a task remembers.
-CACHED_PIECES = 3 << 18
+#: Pieces of text whose ids a worker remembers.
+CACHED_PIECES = 1 << 19
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -170,6 +171,12 @@ class PieceEncoder:
         return found
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that each finds the pieces that others have met."""
+    return PieceEncoder(path)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the token ids of ``docs`` (``doc_id``, ``text``) to a new token file at ``path``.
 
@@ -181,7 +188,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, block = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, block = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             group = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
