@@ -91,7 +91,8 @@ def _policy_passes(rule: str, expected: str, value: Column) -> Column:
     if rule == "regex":
         return value.rlike(expected)
     if rule == "lt":
-        return value.cast("double") < F.lit(float(expected))
+        # A value that is no number breaks the rule.
+        return F.coalesce(value.try_cast("double") < F.lit(float(expected)), F.lit(False))
     raise ValueError(f"unknown policy rule {rule!r}")
 
 
@@ -414,11 +415,9 @@ def kdc_replica_drift(principal_keys: DataFrame, replicas: Sequence[str], primar
     ).where(F.col("status").isNotNull())
 
 
-def kdc_names(principal_keys: DataFrame, primary: str = PRIMARY_KDC, limit: int = 10_000) -> list[str]:
-    """Distinct replica KDC names: a handful of servers, checked to stay small."""
-    names = [r[0] for r in principal_keys.select("kdc").distinct().limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError("more distinct KDC names than expected; is the kdc column a KDC server name?")
+def kdc_names(principal_keys: DataFrame, primary: str = PRIMARY_KDC) -> list[str]:
+    """Distinct replica KDC names, one for each server."""
+    names = [r[0] for r in principal_keys.select("kdc").distinct().collect()]
     return sorted(n for n in names if n != primary and n is not None)
 
 

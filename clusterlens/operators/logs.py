@@ -34,37 +34,24 @@ EVENT_COLUMNS = ["event_id", "ts", "host", "component", "level", "principal", "k
 # --------------------------------------------------------------------------- events
 
 
-def distinct_events(service_logs: DataFrame, columns: Sequence[str] | None = None,
+def distinct_events(service_logs: DataFrame, columns: Sequence[str | Column] | None = None,
                     where: Column | None = None) -> DataFrame:
     """One row per ``event_id``: the first delivered copy (smallest ``ingested_at``).
 
     Only ``columns`` (default: all event columns) travel through the shuffle,
-    and ``min_by`` combines copies map-side before it. With ``where``, only
-    events whose first copy satisfies it are returned, and only rows satisfying
-    it carry their full columns through the shuffle: which events qualify is
-    decided on a narrow (event_id, ingested_at, flag) projection of all rows.
+    and ``min_by`` combines copies map-side before it. A column may be an
+    expression with an alias, so that a code or a length travels instead of the
+    message it comes from. With ``where``, only events whose first copy
+    satisfies it are returned, and other rows carry no columns along.
     """
-    cols = [c for c in (columns or EVENT_COLUMNS) if c != "event_id" and c in service_logs.columns]
+    cols = [c for c in (columns or EVENT_COLUMNS) if isinstance(c, Column) or (c != "event_id" and c in service_logs.columns)]
+    flag = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    event = F.when(flag, F.struct(*cols, F.lit(True).alias("_counts")))
+    first = service_logs.groupBy("event_id").agg(F.min_by(event, "ingested_at").alias("_e"))
+    return first.where("_e._counts").select("event_id", "_e.*").drop("_counts")
 
-    def first_copies(df: DataFrame) -> DataFrame:
-        if not cols:
-            return df.select("event_id").distinct()
-        first = F.min_by(F.struct(*cols), F.col("ingested_at"))
-        return df.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*")
 
-    if where is None:
-        return first_copies(service_logs)
-    flag = F.coalesce(where, F.lit(False))
-    qualifying = (
-        service_logs.select("event_id", "ingested_at", flag.alias("_w"))
-        .groupBy("event_id")
-        .agg(F.min_by("_w", "ingested_at").alias("_w"))
-        .where("_w")
-    )
-    return first_copies(service_logs.where(flag)).join(qualifying.select("event_id"), "event_id", "left_semi")
-
-
-def error_events(service_logs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def error_events(service_logs: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Distinct events whose level is ERROR or FATAL (trimmed, any case)."""
     return distinct_events(service_logs, columns, where=is_error_level(F.col("level")))
 
@@ -74,12 +61,12 @@ def classify_errors(service_logs: DataFrame, keep_message: bool = False,
     """Every error event with exactly one code from the dictionary, else UNKNOWN.
 
     The dictionary is compiled into a CASE expression, so this is a scan, a
-    filter and the de-duplicating shuffle; nothing else.
+    filter and the de-duplicating shuffle; nothing else. Messages stay behind
+    unless ``keep_message`` asks for them.
     """
-    cols = ["event_id", "ts", "host", "component", "principal", "message"]
-    ev = error_events(service_logs, cols)
-    code = error_code(F.col("message"), dictionary)
-    out = ev.withColumn("error_code", code).withColumn("category", error_category(F.col("error_code"), dictionary))
+    code = error_code(F.col("message"), dictionary).alias("error_code")
+    ev = error_events(service_logs, ["ts", "host", "component", "principal", code, *["message"] * keep_message])
+    out = ev.withColumn("category", error_category(F.col("error_code"), dictionary))
     keep = ["event_id", "ts", "host", "component", "principal", "error_code", "category"]
     return out.select(*keep, "message") if keep_message else out.select(*keep)
 
@@ -278,10 +265,10 @@ def late_arrival_profile(service_logs: DataFrame) -> DataFrame:
 
 def kdc_request_rate(service_logs: DataFrame, component: str = "kdc") -> DataFrame:
     """Per KDC host and UTC minute: requests, replies, failures and all events."""
-    ev = distinct_events(service_logs, ["host", "ts", "level", "message"], where=F.col("component") == component)
-    step = first_word(F.col("message"))
+    step = first_word(F.col("message")).alias("step")
+    ev = distinct_events(service_logs, ["host", "ts", "level", step], where=F.col("component") == component)
     return (
-        ev.select("host", utc_minute(F.col("ts")).alias("minute"), step.alias("step"), is_error_level(F.col("level")).alias("err"))
+        ev.select("host", utc_minute(F.col("ts")).alias("minute"), "step", is_error_level(F.col("level")).alias("err"))
         .groupBy("host", "minute")
         .agg(
             F.count("*").alias("events"),
@@ -293,6 +280,39 @@ def kdc_request_rate(service_logs: DataFrame, component: str = "kdc") -> DataFra
     )
 
 
+def kdc_outages(service_logs: DataFrame, hosts: DataFrame, least_requests: int = 3, least_s: float = 60.0) -> DataFrame:
+    """Periods in which requests reached a cluster's KDCs and none of them replied.
+
+    A refused request (an error event) counts as a reply. Between two replies
+    of a cluster the number of replies so far stays the same, so requests and
+    the reply that ends their wait meet in one group by that number. It is
+    counted within each hour and carried over from hour to hour.
+    """
+    step = first_word(F.col("message")).alias("step")
+    ev = distinct_events(service_logs, ["host", "ts", "level", step], where=F.col("component") == "kdc")
+    ev = ev.where(F.col("step").isin("AS_REQ", "TGS_REQ", "AS_REP", "TGS_REP")).join(hosts.select("host", "cluster"), "host", "left")
+    reply = F.col("step").isin("AS_REP", "TGS_REP") | is_error_level(F.col("level"))
+    ev = ev.select("cluster", "host", "ts", "event_id", reply.alias("reply"), utc_hour(F.col("ts")).alias("hour"))
+    in_hour = Window.partitionBy("cluster", "hour").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("cluster").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = ev.groupBy("cluster", "hour").agg(F.count_if("reply").alias("n"))
+    hours = hours.select(F.col("cluster").alias("of"), F.col("hour").alias("at"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    counted = ev.withColumn("seen", F.coalesce(F.count_if("reply").over(in_hour), F.lit(0)))
+    counted = counted.join(hours, F.col("cluster").eqNullSafe(F.col("of")) & (F.col("hour") == F.col("at")))
+    request_ts = F.when(~F.col("reply"), F.col("ts"))
+    gaps = counted.groupBy("cluster", (F.col("before") + F.col("seen")).alias("replies")).agg(
+        F.min(request_ts).alias("started_at"),
+        F.max(request_ts).alias("last_request"),
+        F.min(F.when(F.col("reply"), F.col("ts"))).alias("ended_at"),
+        F.count_if(~F.col("reply")).alias("requests"),
+        F.count_distinct(F.when(~F.col("reply"), F.col("host"))).alias("kdcs"),
+    )
+    lasted = seconds_between(F.col("started_at"), F.coalesce("ended_at", "last_request"))
+    return gaps.where((F.col("requests") >= least_requests) & (lasted >= least_s)).select(
+        "cluster", "started_at", "ended_at", "requests", "kdcs"
+    )
+
+
 def top_failing_principals(classified: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` principals with most error events, with host and code spread.
 
@@ -358,10 +378,10 @@ def kvno_mismatch_errors(findings: DataFrame, classified: DataFrame) -> DataFram
 
 def log_volume_daily(service_logs: DataFrame) -> DataFrame:
     """Events, bytes and errors per host and UTC day, with the host's share of the day."""
-    ev = distinct_events(service_logs, ["event_id", "host", "ts", "level", "message"])
+    ev = distinct_events(service_logs, ["host", "ts", "level", F.octet_length("message").alias("bytes")])
     agg = ev.groupBy("host", utc_day(F.col("ts")).alias("day")).agg(
         F.count("*").alias("events"),
-        F.sum(F.octet_length("message")).cast("bigint").alias("bytes"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
         F.count_if(is_error_level(F.col("level"))).alias("errors"),
     )
     # Day totals are a second aggregate joined back on day (one row per day),
@@ -382,8 +402,9 @@ def flow_step_times(service_logs: DataFrame) -> DataFrame:
 
     ``reached`` is k when steps 1..k all occur with non-decreasing first times.
     """
-    ev = distinct_events(service_logs, ["flow_id", "ts", "message"], where=F.col("flow_id").isNotNull())
-    staged = ev.select("flow_id", "ts", first_word(F.col("message")).alias("step")).where(F.col("step").isin(*AUTH_STEPS))
+    step = first_word(F.col("message")).alias("step")
+    ev = distinct_events(service_logs, ["flow_id", "ts", step], where=F.col("flow_id").isNotNull())
+    staged = ev.where(F.col("step").isin(*AUTH_STEPS))
     per_flow = staged.groupBy("flow_id").agg(
         *[F.min(F.when(F.col("step") == s, F.col("ts"))).alias(f"t{i + 1}") for i, s in enumerate(AUTH_STEPS)]
     )

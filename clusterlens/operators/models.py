@@ -28,8 +28,8 @@ def error_code_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="headline", outputCol="words", pattern=r"[^a-z0-9_\-]+", toLowercase=True),
+            StringIndexer(inputCol="label_code", outputCol="label"),
+            RegexTokenizer(inputCol="message", outputCol="words", pattern=r"[^a-z0-9_\-]+", toLowercase=True),
             NGram(n=2, inputCol="words", outputCol="pairs"),
             HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features),
             HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features),
@@ -39,20 +39,16 @@ def error_code_pipeline(num_features: int = 1 << 16) -> Pipeline:
     )
 
 
-def headline(message: Column) -> Column:
-    """The message's first line: the error text without the stack frames below it."""
-    return F.regexp_extract(message, r"^([^\r\n]*)", 1)
-
-
 def train_error_classifier(examples: DataFrame) -> PipelineModel:
     """Fit on (message, label_code) rows."""
-    return error_code_pipeline().fit(examples.select(headline(F.col("message")).alias("headline"), "label_code"))
+    return error_code_pipeline().fit(examples.select(F.coalesce("message", F.lit("")).alias("message"), "label_code"))
 
 
 def predict_error_codes(model: PipelineModel, messages: DataFrame) -> DataFrame:
     """Add ``predicted_code`` to rows with a ``message`` column."""
     labels = model.stages[0].labels
-    scored = model.transform(messages.withColumn("headline", headline(F.col("message"))))
+    # The first stage only numbers the known codes; it would reject rows whose code is new.
+    scored = PipelineModel(model.stages[1:]).transform(messages.withColumn("message", F.coalesce("message", F.lit(""))))
     back = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)
     return back.transform(scored)
 

@@ -248,7 +248,7 @@ def read_event_table(spark: SparkSession, root: str, hours: list[str] | None = N
     return out
 
 
-def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, files_per_hour: int = 4) -> str:
+def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, rows_per_file: int = 1_000_000) -> str:
     """Upsert one delivery batch into the event table under ``root``, keyed by event_id.
 
     The table is partitioned by the UTC hour of the event; a batch rewrites only
@@ -257,16 +257,19 @@ def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     distinct delivery instants) and written as a new committed version of those
     hours. Merging a batch id that is already committed is skipped; merging the
     same rows again under a new id leaves the table unchanged. Each hour is
-    written by ``files_per_hour`` tasks (hash of event_id), never by one.
+    written by as many tasks as its rows need at ``rows_per_file`` each.
     """
     tag = f"{batch_id:09d}"
     if tag in committed_versions(spark, root):
         return tag
     staged = batch.select(*MERGED_COLUMNS, F.col("ingested_at").alias("first_ingested_at"),
                           F.array("ingested_at").alias("ingested_set"))
-    hours = [r[0] for r in staged.select(_hour_tag(F.col("ts")).alias("h")).distinct().collect()]
-    current = read_event_table(spark, root, hours)
+    tag_of = _hour_tag(F.col("ts")).alias("h")
+    rows = {r["h"]: r["count"] for r in staged.groupBy(tag_of).count().collect()}
+    current = read_event_table(spark, root, list(rows))
     if current is not None:
+        for r in current.groupBy(tag_of).count().collect():
+            rows[r["h"]] += r["count"]
         staged = staged.unionByName(current.select(*MERGED_COLUMNS, "first_ingested_at", "ingested_set"))
     first = F.min_by(F.struct(*[c for c in MERGED_COLUMNS if c != "event_id"]), F.col("first_ingested_at"))
     merged = staged.groupBy("event_id").agg(
@@ -275,7 +278,8 @@ def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ingested_set")))).alias("ingested_set"),
     ).select("event_id", "_e.*", "first_ingested_at", "ingested_set")
     merged = merged.withColumn("hour", _hour_tag(F.col("ts")))
-    spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_hour))
+    files = F.create_map(*[F.lit(x) for h, n in rows.items() if h is not None for x in (h, -(-n // rows_per_file))])
+    spread = F.pmod(F.xxhash64("event_id"), F.coalesce(files[F.col("hour")], F.lit(1)))
     merged.repartition("hour", spread).write.partitionBy("hour").parquet(attempt_path(root, tag))
     return tag
 

@@ -217,6 +217,11 @@ def kdc_request_rate(spark, base):
     return logs.kdc_request_rate(_t(spark, base, "service_logs"))
 
 
+def kdc_outages(spark, base):
+    """Periods in which requests reached a cluster's KDCs and none of them replied."""
+    return logs.kdc_outages(_t(spark, base, "service_logs"), _t(spark, base, "hosts"))
+
+
 def top_failing_principals(spark, base):
     """The 100 principals behind the most error events, with their spread and most frequent code."""
     return logs.top_failing_principals(_classified(spark, base), 100)
@@ -333,6 +338,14 @@ def stuck_queries(spark, base):
     return diagnostics.stuck_queries(_t(spark, base, "query_runs"), AUDIT_AS_OF)
 
 
+def stuck_query_causes(spark, base):
+    """Memory errors, dead ports, lock waits and failed authentication around each stuck query's last progress."""
+    return diagnostics.stuck_query_causes(
+        _t(spark, base, "query_runs"), _classified(spark, base), _t(spark, base, "probe_results"),
+        _t(spark, base, "lock_snapshots"), AUDIT_AS_OF,
+    )
+
+
 def concurrent_queries_peak(spark, base):
     """Peak number of concurrently running queries per query server and day."""
     return diagnostics.concurrent_queries_peak(_t(spark, base, "query_runs"), AUDIT_AS_OF)

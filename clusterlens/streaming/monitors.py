@@ -25,7 +25,7 @@ DEFAULT_WATERMARK = "72 hours"
 DAY_US = 86_400_000_000
 
 
-def read_event_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Shipped events arriving as Parquet files in ``folder``, oldest file first."""
     reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
