@@ -3,9 +3,8 @@
 Shipped events arrive more than once (duplicate and re-delivered copies share an
 ``event_id`` and differ only in ``ingested_at``), so every operator here first
 reduces its input to one row per event, projecting only the columns it needs so
-the de-duplicating shuffle carries as little as possible. Filters on columns
-that copies share (level, component) are applied before de-duplication so they
-reach the Parquet scan.
+the de-duplicating shuffle carries as little as possible. Rows that a filter
+leaves out pass it without their columns: which copy came first decides.
 """
 
 from __future__ import annotations
