@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterlens.llm.common import cut
+from clusterlens.llm.common import cut, stored
 
 #: Characters handled at once; larger texts are cut into overlapping pieces.
 BLOCK_CHARS = 1 << 20
@@ -125,7 +125,7 @@ def kneser_ney(counts: DataFrame, order: int, modified: bool) -> tuple[DataFrame
     probability of the n-gram without its first character. ``modified`` uses a
     discount each for counts of one, two and more, else one discount for all.
     """
-    levels = {order: cut(counts)}
+    levels = {order: stored(counts, "ngram_counts")}
     for k in range(order - 1, 0, -1):
         levels[k] = cut(
             levels[k + 1].groupBy("model", F.substring("gram", 2, k).alias("gram")).agg(F.count("*").alias("n"))

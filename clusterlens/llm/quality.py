@@ -45,10 +45,17 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame, columns: Sequence[str]
     return docs.select(boxed, F.nanvl(perplexity("text"), F.lit(None).cast("double")).alias("perplexity"))
 
 
-def judge_quality(
-    docs: DataFrame, trusted: DataFrame, columns: Sequence[str] | None = None, quantile: float = 0.25, tolerance: float = 1.75
-) -> DataFrame:
-    """Which rows of ``docs`` (``text``, ``lang``) read like the texts in ``trusted`` (``text``).
+def _judged(scored: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+    """``scored`` with ``most``, the limit of the document's language, and ``kept``."""
+    limits = scored.groupBy(F.col("doc.lang").alias("of")).agg((F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("most"))
+    kept = F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False))
+    return scored.join(stored(limits, "perplexity_limits"), F.col("doc.lang").eqNullSafe(F.col("of")), "left").select(
+        "doc", "perplexity", "most", kept.alias("kept")
+    )
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.25, tolerance: float = 1.75) -> DataFrame:
+    """Which rows of ``docs`` (``doc_id``, ``text``, ``lang``) read like the texts in ``trusted`` (``text``).
 
     A document is kept if its perplexity is at most ``tolerance`` times the
     ``quantile`` of its language's perplexities, taken over all documents (those
@@ -56,13 +63,16 @@ def judge_quality(
     of sound text until three quarters of a language are junk. Documents without
     text are not kept; nor is any document if nothing is trusted.
 
-    Returns struct ``doc`` with ``columns`` (all unless given; ``lang``
-    must be among them), ``perplexity``,
+    Returns struct ``doc`` with ``doc_id`` and ``lang``, ``perplexity``,
     ``most``, the limit of the document's language, and ``kept``.
     """
-    scored = stored(with_perplexity(docs, trusted, columns), "perplexity")
-    limits = scored.groupBy(F.col("doc.lang").alias("of")).agg((F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("most"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False))
-    return scored.join(stored(limits, "perplexity_limits"), F.col("doc.lang").eqNullSafe(F.col("of")), "left").select(
-        "doc", "perplexity", "most", kept.alias("kept")
-    )
+    return _judged(stored(with_perplexity(docs, trusted, ["doc_id", "lang"]), "perplexity"), quantile, tolerance)
+
+
+def good_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.25, tolerance: float = 1.75) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Texts are scored once for the limits and again to be filtered, so that
+    they are neither shuffled nor written in between.
+    """
+    return _judged(with_perplexity(docs, trusted), quantile, tolerance).where("kept").select("doc.*")

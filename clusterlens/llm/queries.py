@@ -79,7 +79,7 @@ def trusted_texts(spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFram
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well a model of trusted text predicts each document, and whether that is good enough to keep it."""
     docs = read_table(spark, sf_dir, "documents")
-    judged = judge_quality(docs, trusted_texts(spark, sf_dir, docs), ["doc_id", "lang"])
+    judged = judge_quality(docs, trusted_texts(spark, sf_dir, docs))
     return judged.select("doc.doc_id", "doc.lang", "perplexity", "most", "kept")
 
 

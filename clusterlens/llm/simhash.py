@@ -115,11 +115,13 @@ def one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFra
     """``docs`` with one row of each group that ``near_duplicates`` finds: that with the smallest ``doc_id``.
 
     A row without an id stays only where none of its group has one; of rows
-    that repeat the smallest id exactly one stays.
+    that repeat the smallest id exactly one stays. Groups are found among ids
+    and hashes; texts are shuffled once, to meet the rows that stay.
     """
-    numbered = docs.select(F.struct("*").alias("doc"), fingerprints(F.col("text"), shingle).alias("print"))
-    rows = stored(numbered.withColumn("row", F.monotonically_increasing_id()), "fingerprinted")
-    ids = rows.select("print", "row", F.col("doc.doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    stays = with_component(ids, distance).groupBy("component").agg(first.alias("first")).select("first.row")
-    return rows.join(stays, "row", "left_semi").select("doc.*")
+    # 96 bits tell rows apart by id and text, whatever the type of the id.
+    key = [F.xxhash64("doc_id", "text").alias("key"), F.hash("doc_id", "text").alias("key_rest")]
+    prints = stored(docs.select("doc_id", *key, fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "key_rest"))
+    stays = with_component(prints, distance).groupBy("component").agg(first.alias("first")).select("first.key", "first.key_rest")
+    rows = docs.select(F.struct("*").alias("doc"), *key).groupBy("key", "key_rest").agg(F.first("doc").alias("doc"))
+    return rows.join(stored(stays, "staying"), ["key", "key_rest"], "left_semi").select("doc.*")

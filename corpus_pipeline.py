@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterlens.llm.decontaminate import without_leaks
 from clusterlens.llm.mixing import mix_sources
-from clusterlens.llm.quality import judge_quality
+from clusterlens.llm.quality import good_documents
 from clusterlens.llm.queries import trusted_texts
 from clusterlens.llm.simhash import one_of_each
 from clusterlens.llm.token_file import token_index, write_tokens
@@ -22,7 +22,7 @@ from clusterlens.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labellers found good."""
-    return judge_quality(docs, trusted_texts(spark, sf_dir, docs)).where("kept").select("doc.*")
+    return good_documents(docs, trusted_texts(spark, sf_dir, docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 
 from clusterlens.llm.language import identify_language
-from clusterlens.llm.quality import judge_quality
+from clusterlens.llm.quality import good_documents, judge_quality
 from clusterlens.llm.toxicity import score_toxicity
 
 SYLLABLES = {"north": "ka lo mi su te ra no".split(), "south": "bru gha zel oth quo wiß fü".split()}
@@ -32,6 +32,9 @@ def test_quality(documents):
     docs = documents(*good, *junk, (900, None, "north", None), (901, "", None, None), (902, text(rng, "north"), None, None))
     judged = judge_quality(docs, docs.where("doc_id < 100"))
     assert {r["doc"]["doc_id"] for r in judged.collect() if r["kept"]} == {*range(160), 902}
+    kept = good_documents(docs, docs.where("doc_id < 100"))
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(160), 902}
+    assert good_documents(docs, docs.where("false")).count() == 0
     assert judge_quality(docs, docs.where("false")).where("kept").count() == 0
 
 
