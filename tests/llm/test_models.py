@@ -4,6 +4,7 @@ import random
 
 from clusterlens.llm.language import identify_language
 from clusterlens.llm.quality import good_documents, judge_quality
+from clusterlens.llm.queries import trusted_texts
 from clusterlens.llm.toxicity import score_toxicity
 
 SYLLABLES = {"north": "ka lo mi su te ra no".split(), "south": "bru gha zel oth quo wiß fü".split()}
@@ -38,6 +39,14 @@ def test_quality(documents):
     assert judge_quality(docs, docs.where("false")).where("kept").count() == 0
 
 
+def test_trusted_texts_are_those_labelled_good(documents, spark, tmp_path):
+    ids = [*range(-20, 60), *range(32_760, 32_780), 65_536, 65_537, 10**12, None]
+    labels = [(i, int(i % 3 == 0)) for i in ids if i is not None and i % 5] + [(64, 1), (7, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = trusted_texts(spark, str(tmp_path), documents(*[(i, f"text {i}") for i in ids]))
+    assert sorted(r["text"] for r in got.collect()) == sorted(f"text {i}" for i in ids if i is not None and i % 5 and i % 3 == 0)
+
+
 def test_toxicity(documents, spark):
     rng = random.Random(3)
     insults = ["blockhead", "nitwit", "dunderhead"]  # made up for this test
