@@ -661,3 +661,55 @@ def config_drift(config_entries: DataFrame, hosts: DataFrame) -> DataFrame:
     return out.where(F.col("host_values") != F.array(F.col("majority_value"))).select(
         "host", "cluster", "role", "component", "key", "majority_value", "host_values", "hosts_in_group", "hosts_with_majority"
     )
+
+
+# --------------------------------------------------------------------------- credentials about to fail
+
+
+def jobs_losing_credentials(query_runs: DataFrame, tickets: DataFrame, as_of) -> DataFrame:
+    """For each running job without a keytab, when the last ticket or token of its user runs out.
+
+    A renewable credential lasts until its renewal limit. Credentials are
+    reduced to one row per user before they meet the jobs.
+    """
+    asof = ts_lit(as_of)
+    usable = F.col("kind").isin("TGT", "TOKEN") & (F.col("starts_at") <= asof) & (asof < F.col("ends_at"))
+    lasts = F.when(_ticket_columns(as_of, 3600)["can_renew"], F.col("renew_until")).otherwise(F.col("ends_at"))
+    realm = r"@[^@]+\z"
+    per_user = (
+        tickets.where(usable & F.col("principal").rlike(realm))
+        .groupBy(F.regexp_replace("principal", realm, "").alias("run_as"))
+        .agg(F.count("*").alias("n"), F.max(lasts).alias("valid_until"))
+    )
+    jobs = query_runs.where(F.col("ended_at").isNull() & ~F.col("has_keytab")).select("run_id", "host", "run_as")
+    return jobs.join(per_user, "run_as", "left").select(
+        "run_id", "host", "run_as", F.coalesce("n", F.lit(0)).alias("credentials"), "valid_until",
+        seconds_between(asof, F.col("valid_until")).alias("seconds_left"),
+    )
+
+
+def key_change_plan(keytab_entries: DataFrame, tickets: DataFrame, events: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """What changing the key of each keytab principal would break, and the hour of day in which it is used least.
+
+    Use is counted over the ``days`` before ``as_of``; of equally quiet UTC hours the earliest is given.
+    """
+    from clusterlens.operators.logs import distinct_events
+
+    asof = ts_lit(as_of)
+    recent = (F.col("ts") >= asof - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("ts") < asof)
+    used = distinct_events(events, ["principal", "ts", "host"], where=F.col("principal").isNotNull() & recent)
+    hour = F.pmod(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.lit(24))
+    use = used.groupBy("principal").agg(
+        F.count_distinct("host").alias("active_hosts"),
+        F.max("ts").alias("last_used"),
+        F.array(*[F.count_if(hour == h) for h in range(24)]).alias("by_hour"),
+    )
+    exports = keytab_entries.groupBy("principal").agg(F.count_distinct("host", "path").alias("keytabs"))
+    live = tickets.where((F.col("starts_at") <= asof) & (asof < F.col("ends_at")))
+    live = live.groupBy(F.col("service").alias("principal")).agg(F.count("*").alias("live_tickets"))
+    quiet = F.array_position("by_hour", F.array_min("by_hour")) - 1
+    return exports.join(live, "principal", "left").join(use, "principal", "left").select(
+        "principal", "keytabs", F.coalesce("live_tickets", F.lit(0)).alias("live_tickets"),
+        F.coalesce("active_hosts", F.lit(0)).alias("active_hosts"), "last_used",
+        F.coalesce(quiet, F.lit(0)).cast("int").alias("quiet_hour"),
+    )

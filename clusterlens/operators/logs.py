@@ -312,6 +312,29 @@ def kdc_outages(service_logs: DataFrame, hosts: DataFrame, least_requests: int =
     )
 
 
+#: Complaints about another host; the second group is its name.
+COMPLAINT = r"(?i)(retrying\s+connection\s+to|slow\s+response\s+[0-9]+\s+ms\s+from)\s+([^:\s]+)"
+
+
+def blamed_hosts(service_logs: DataFrame, classified: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Hosts that others report as slow or unreachable, with the errors they logged themselves.
+
+    Only the kind of complaint and the blamed name leave the scan, not the message.
+    """
+    message = F.col("message")
+    retry = F.lower(F.regexp_extract(message, COMPLAINT, 1)).startswith("retrying").alias("retry")
+    blamed = F.lower(F.substring_index(F.regexp_extract(message, COMPLAINT, 2), ".", 1)).alias("blamed")
+    complaints = distinct_events(service_logs, ["host", retry, blamed], where=message.rlike(COMPLAINT))
+    per_host = complaints.where(F.lower("host") != F.col("blamed")).groupBy("blamed").agg(
+        F.count_if("retry").alias("retries"), F.count_if(~F.col("retry")).alias("slow_responses"), F.count_distinct("host").alias("reporters")
+    )
+    own = classified.groupBy(F.col("host").alias("blamed")).agg(F.count("*").alias("own_errors"))
+    named = hosts.select(F.col("host").alias("blamed"), "cluster")
+    return per_host.join(named, "blamed", "left").join(own, "blamed", "left").select(
+        "blamed", "cluster", "retries", "slow_responses", "reporters", F.coalesce("own_errors", F.lit(0)).alias("own_errors")
+    )
+
+
 def top_failing_principals(classified: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` principals with most error events, with host and code spread.
 

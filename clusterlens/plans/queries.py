@@ -496,3 +496,20 @@ def log_template_clustering(spark, base):
 def rotation_stragglers(spark, base):
     """Per key change and host, old-key events after the change and how long the host kept sending them."""
     return audits.rotation_stragglers(_t(spark, base, "principal_keys"), _t(spark, base, "service_logs"))
+
+
+def jobs_losing_credentials(spark, base):
+    """When the last credential of each running job without a keytab runs out."""
+    return audits.jobs_losing_credentials(_t(spark, base, "query_runs"), _t(spark, base, "tickets"), AUDIT_AS_OF)
+
+
+def key_change_plan(spark, base):
+    """What a key change would break for each keytab principal, and its quietest hour."""
+    return audits.key_change_plan(
+        _t(spark, base, "keytab_entries"), _t(spark, base, "tickets"), _t(spark, base, "service_logs"), AUDIT_AS_OF
+    )
+
+
+def blamed_hosts(spark, base):
+    """Hosts that others report as slow or unreachable, next to the errors they logged themselves."""
+    return logs.blamed_hosts(_t(spark, base, "service_logs"), _classified(spark, base), _t(spark, base, "hosts"))
