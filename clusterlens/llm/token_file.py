@@ -11,11 +11,10 @@ end, so that all chunks decode side by side.
 from __future__ import annotations
 
 import re
-import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -35,10 +34,8 @@ CHUNK = 128
 BLOCK_CHARS = 1 << 20
 #: Pieces of text whose ids a worker remembers.
 CACHED_PIECES = 1 << 19
-#: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
-PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-BYTE_LEVEL_BLANK = chr(BYTE_LEVEL[32])
+#: Pieces that are encoded as one text.
+JOINED_PIECES = 1 << 10
 LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
 
 
@@ -115,36 +112,26 @@ class PieceEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
-        self.punctuation: dict[str, list[int]] = {"": []}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _pretoken(self, text: str) -> list[int]:
-        """The ids of a text that the pre-tokenizer would not cut."""
-        in_vocabulary = text.replace(" ", BYTE_LEVEL_BLANK) if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LEVEL)
-        return [t.id for t in self.tokenizer.model.tokenize(in_vocabulary)]
-
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: words with punctuation after them as two pre-tokens, all others by the whole tokenizer."""
-        found: dict[str, list[int]] = {}
-        others = []
+        """Encode new pieces: those without blanks around them as the lines of longer texts, all others one by one."""
+        lines, others = [], []
         for p in set(pieces):
-            first = p[:1] == "\n"
-            word = p[first:].rstrip(string.punctuation)
-            if word.isalpha():
-                after = p[first + len(word) :]
-                if after not in self.punctuation:
-                    self.punctuation[after] = self._pretoken(after)
-                ids = [self.line_end, *self._pretoken(word)] if first else self._pretoken(" " + word)
-                found[p] = ids + self.punctuation[after]
-            else:
-                others.append(p)
+            word = p.strip()
+            (lines if word and len(word) + (p[0] == "\n") == len(p) else others).append(p)
+        joined = ["".join([p if p[0] == "\n" else "\n " + p for p in lines[i : i + JOINED_PIECES]]) for i in range(0, len(lines), JOINED_PIECES)]
+        found = np.concatenate([np.zeros(0, np.uint32), *self._encode(joined)])
+        begins = np.flatnonzero(found == self.line_end)
+        # Only some pieces have a line end of their own.
+        added = np.array([p[0] != "\n" for p in lines], bool)
         encoded = self._encode([p if p[:1] == "\n" else " " + p for p in others])
         n = len(self.known)
-        self.known.update(zip([*found, *others], range(n, n + len(found) + len(others)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found.values()), np.uint32), *encoded])
-        sizes = np.array([len(x) for x in chain(found.values(), encoded)], np.int64)
+        self.known.update(zip([*lines, *others], range(n, n + len(lines) + len(others)), strict=True))
+        self.ids = np.concatenate([self.ids, np.delete(found, begins[added]), *encoded])
+        sizes = np.append(np.diff(np.append(begins, len(found))) - added, [len(x) for x in encoded]).astype(np.int64)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
