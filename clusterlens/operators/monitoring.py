@@ -214,8 +214,8 @@ def stage_durations(incident_events: DataFrame) -> DataFrame:
     )
 
 
-def open_incidents(incident_events: DataFrame, as_of) -> DataFrame:
-    """Incidents without a ``record`` stage at ``as_of``: host, age and last stage reached."""
+def _incidents(incident_events: DataFrame, as_of) -> DataFrame:
+    """One row per incident known at ``as_of``; ``closed_at`` is its first ``record`` stage."""
     asof = ts_lit(as_of)
     stage = F.lower(F.trim("stage"))
     order = F.when(stage == "report", 1).when(stage == "reproduce", 2).when(stage == "probe", 3).when(
@@ -224,17 +224,26 @@ def open_incidents(incident_events: DataFrame, as_of) -> DataFrame:
     staged = incident_events.where(F.col("ts") <= asof).select(
         "incident_id", "ts", "host", stage.alias("stage"), order.alias("o")
     )
-    agg = staged.groupBy("incident_id").agg(
+    return staged.groupBy("incident_id").agg(
         F.min(F.struct("ts", "host"))["host"].alias("host"),
         F.min("ts").alias("opened_at"),
         F.max(F.when(F.col("o").isNotNull(), F.struct("ts", "o", "stage")))["stage"].alias("last_stage"),
-        F.max((F.col("stage") == "record").cast("int")).alias("closed"),
+        F.min(F.when(F.col("stage") == "record", F.col("ts"))).alias("closed_at"),
     )
-    return agg.where(F.col("closed") == 0).select(
-        "incident_id", "host", "opened_at", "last_stage", seconds_between(F.col("opened_at"), asof).alias("age_s")
+
+
+def open_incidents(incident_events: DataFrame, as_of) -> DataFrame:
+    """Incidents without a ``record`` stage at ``as_of``: host, age and last stage reached."""
+    return _incidents(incident_events, as_of).where(F.col("closed_at").isNull()).select(
+        "incident_id", "host", "opened_at", "last_stage", seconds_between(F.col("opened_at"), ts_lit(as_of)).alias("age_s")
     )
 
 
+def solved_incidents(incident_events: DataFrame, as_of) -> DataFrame:
+    """Incidents with a ``record`` stage at ``as_of``: host, and when they were opened and closed."""
+    return _incidents(incident_events, as_of).where(F.col("closed_at").isNotNull()).select("incident_id", "host", "opened_at", "closed_at")
+
+
 # --------------------------------------------------------------------------- probes
 
 TRIAGE_LEVELS = ["kinit", "kvno", "access", "cross_realm"]

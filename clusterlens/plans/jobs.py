@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens.functions.time import ts_lit, utc_day
-from clusterlens.operators import audits, fleet, logs
+from clusterlens.operators import audits, diagnostics, fleet, logs
 from clusterlens.sources.logfiles import read_log_files
 
 PARSED_COLUMNS = ["host", "path", "line_no", "parsed", "ts", "level", "component", "message"]
@@ -89,6 +89,30 @@ def run_fleet_audit(spark: SparkSession, tables: dict[str, DataFrame], as_of, ou
     return {"findings": found, "scorecard": score}
 
 
+def run_result_regression(spark: SparkSession, query_results: DataFrame, out: str) -> dict[str, str]:
+    """Write the rows that an upgrade changed (``{out}/differences``) and, for each
+    regression query, ``pass`` if it has none, else ``fail`` (``{out}/verdicts``)."""
+    found = write_version(diagnostics.result_regressions(query_results).write, f"{out}/differences")
+    checks = query_results.where(F.col("side").isin("before", "after")).select("check_id", F.lit(False).alias("differs"))
+    differing = spark.read.parquet(found).select("check_id", F.lit(True).alias("differs"))
+    verdict = F.when(F.max("differs"), "fail").otherwise("pass").alias("verdict")
+    verdicts = write_version(checks.unionByName(differing).groupBy("check_id").agg(verdict).write, f"{out}/verdicts")
+    return {"differences": found, "verdicts": verdicts}
+
+
+def add_cases(spark: SparkSession, cases: DataFrame, root: str) -> DataFrame:
+    """Add the cases that the library at ``root`` doesn't hold yet, and return the whole library.
+
+    Each run appends one committed folder. Cases already held keep their first
+    version, so that a rerun adds nothing.
+    """
+    held = committed_versions(spark, root)
+    if held:
+        cases = cases.join(spark.read.parquet(*held.values()).select("incident_id"), "incident_id", "left_anti").select(*cases.columns)
+    write_version(cases.write, root)
+    return spark.read.parquet(*committed_versions(spark, root).values())
+
+
 HISTORY_KEY = ["check", "host", "subject"]
 
 

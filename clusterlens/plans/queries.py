@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.operators import audits, diagnostics, fleet, graph, logs, monitoring
+from clusterlens.operators import audits, cases, diagnostics, fleet, graph, logs, monitoring
 from clusterlens.sources.tables import read_table
 
 AUDIT_AS_OF = "2026-03-31 00:00:00"
@@ -442,6 +442,31 @@ def findings_history_merge(spark, base):
     return jobs.read_findings_history(spark, root)
 
 
+def result_regression_run(spark, base):
+    """Query results that an engine upgrade changed: write them and a verdict per query, and read them back."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    paths = jobs.run_result_regression(spark, _t(spark, base, "query_results"), work_path(spark, "result_regression"))
+    return spark.read.parquet(paths["differences"])
+
+
+def case_library_run(spark, base):
+    """Add every solved incident to the case library with its symptoms, likely cause and fix, and read it back."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    solved = monitoring.solved_incidents(_t(spark, base, "incident_events"), AUDIT_AS_OF)
+    found = cases.solved_cases(solved, _classified(spark, base), _t(spark, base, "probe_results"))
+    return jobs.add_cases(spark, found, work_path(spark, "case_library"))
+
+
+def similar_cases(spark, base):
+    """For each open incident, the three solved cases with the most similar error codes."""
+    opened = cases.with_symptoms(open_incidents(spark, base), _classified(spark, base), _t(spark, base, "probe_results"))
+    return cases.similar_cases(opened, case_library_run(spark, base))
+
+
 # --------------------------------------------------------------------------- estimates and models
 
 
