@@ -118,9 +118,11 @@ def start_alerts(events: DataFrame, sink: str, checkpoint: str, n: int = 3, wate
         states = committed_versions(spark, state_root)
         if tag in states:
             return
+        batch = batch.persist()
         batch_max = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         if batch_max is not None:
             batch.write.mode("append").partitionBy("day_no").parquet(pending_root)
+        batch.unpersist()
         earlier = [t for t in states if t < tag]
         prev = spark.read.parquet(states[max(earlier)]) if earlier else None
         prev_max = prev.where(F.col("host").isNull()).first()["max_us"] if prev is not None else None
