@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens.llm.common import stored
@@ -14,6 +14,8 @@ from clusterlens.llm.ngrams import Scorer, fit_models
 
 ORDER = 4
 SLOT_BITS = 20
+#: Fewer trusted texts than this say too little about what is usual in a language.
+FEW = 20
 
 
 def digits_alike(codes: np.ndarray) -> np.ndarray:
@@ -21,58 +23,72 @@ def digits_alike(codes: np.ndarray) -> np.ndarray:
     return np.where((codes >= 48) & (codes <= 57), np.uint32(48), codes)
 
 
-def with_perplexity(docs: DataFrame, trusted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every row of ``docs`` as struct ``doc`` with the ``perplexity`` per character of its text.
+def _half(text: str = "text") -> Column:
+    """Which half of the trusted texts a text belongs to, or would belong to."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
-    ``doc`` holds ``columns`` (all unless given). The model is a modified
-    Kneser-Ney model of all texts in ``trusted`` (``text``). The perplexity is
-    null for empty and null texts, and for all texts if nothing is trusted.
+
+def _perplexity(spark: SparkSession, trusted: DataFrame) -> Column | None:
+    """The perplexity per character of column ``text``, null for empty and null texts; None if nothing is trusted.
+
+    Each half of the trusted texts has a modified Kneser-Ney model, and a text
+    is scored by the half it isn't in. So no text is judged by a model that
+    learned from it, and trusted texts score like new ones of the same kind.
     """
-    known = trusted.where(F.length("text") > 0).select(F.lit("trusted").alias("model"), "text")
-    boxed = F.struct(*(columns or docs.columns)).alias("doc")
+    known = trusted.where(F.length("text") > 0).select(_half().cast("string").alias("model"), "text")
     models = fit_models(known, ORDER, digits_alike, SLOT_BITS, modified=True)
     if not models.names:
-        return docs.select(boxed, F.lit(None).cast("double").alias("perplexity"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+        return None
+    shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf("double")
-    def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def perplexity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         scorer = Scorer(shared.value, digits_alike)
-        for texts in batches:
+        for texts, halves in batches:
             entropy, sizes = scorer(texts.tolist())
-            yield pd.Series(np.where(sizes > 0, np.exp(entropy[:, 0]), np.nan))
-
-    return docs.select(boxed, F.nanvl(perplexity("text"), F.lit(None).cast("double")).alias("perplexity"))
-
-
-def _judged(scored: DataFrame, quantile: float, tolerance: float) -> DataFrame:
-    """``scored`` with ``most``, the limit of the document's language, and ``kept``."""
-    limits = scored.groupBy(F.col("doc.lang").alias("of")).agg((F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("most"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False))
-    return scored.join(stored(limits, "perplexity_limits"), F.col("doc.lang").eqNullSafe(F.col("of")), "left").select(
-        "doc", "perplexity", "most", kept.alias("kept")
+            # With a single trusted text there is one model only.
+            other = np.minimum(1 - halves.to_numpy(), entropy.shape[1] - 1)
+            yield pd.Series(np.where(sizes > 0, np.exp(entropy[np.arange(len(texts)), other]), np.nan))
+
+    return F.nanvl(perplexity("text", _half()), F.lit(None).cast("double"))
+
+
+def _judged(docs: DataFrame, trusted: DataFrame, columns: Sequence[str], quantile: float, tolerance: float) -> DataFrame:
+    """``columns`` of each document as struct ``doc``, with ``perplexity``, ``most`` and ``kept``."""
+    boxed = F.struct(*columns).alias("doc")
+    perplexity = _perplexity(docs.sparkSession, trusted)
+    if perplexity is None:
+        nothing = F.lit(None).cast("double")
+        return docs.select(boxed, nothing.alias("perplexity"), nothing.alias("most"), F.lit(False).alias("kept"))
+    sound = stored(trusted.where(F.length("text") > 0).select("lang", perplexity.alias("perplexity")), "trusted_perplexity")
+    limit = F.percentile_approx("perplexity", quantile, 10_000) * tolerance
+    limits = sound.groupBy(F.col("lang").alias("of")).agg(limit.alias("own"), F.count("*").alias("n"))
+    scored = docs.select(boxed, perplexity.alias("perplexity"))
+    most = F.when(F.col("n") >= FEW, F.col("own")).otherwise(F.greatest("own", "overall"))
+    return (
+        scored.join(F.broadcast(limits), F.col("doc.lang").eqNullSafe(F.col("of")), "left")
+        .crossJoin(F.broadcast(sound.agg(limit.alias("overall"))))
+        .select("doc", "perplexity", most.alias("most"))
+        .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))
     )
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.25, tolerance: float = 1.75) -> DataFrame:
-    """Which rows of ``docs`` (``doc_id``, ``text``, ``lang``) read like the texts in ``trusted`` (``text``).
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.05) -> DataFrame:
+    """Which rows of ``docs`` (``doc_id``, ``text``, ``lang``) read like the texts in ``trusted`` (``text``, ``lang``).
 
     A document is kept if its perplexity is at most ``tolerance`` times the
-    ``quantile`` of its language's perplexities, taken over all documents (those
-    without a language are a group of their own). The lower quartile stays that
-    of sound text until three quarters of a language are junk. Documents without
-    text are not kept; nor is any document if nothing is trusted.
+    ``quantile`` of all trusted texts of its language; the margin covers what a
+    quantile of few texts leaves out. Languages with fewer than
+    ``FEW`` trusted texts, and documents without a language, may also reach the
+    limit of all trusted texts together. Documents without text are not kept;
+    nor is any document if nothing is trusted.
 
     Returns struct ``doc`` with ``doc_id`` and ``lang``, ``perplexity``,
     ``most``, the limit of the document's language, and ``kept``.
     """
-    return _judged(stored(with_perplexity(docs, trusted, ["doc_id", "lang"]), "perplexity"), quantile, tolerance)
-
+    return _judged(docs, trusted, ["doc_id", "lang"], quantile, tolerance)
 
-def good_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.25, tolerance: float = 1.75) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
 
-    Texts are scored once for the limits and again to be filtered, so that
-    they are neither shuffled nor written in between.
-    """
-    return _judged(with_perplexity(docs, trusted), quantile, tolerance).where("kept").select("doc.*")
+def good_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.05) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    return _judged(docs, trusted, docs.columns, quantile, tolerance).where("kept").select("doc.*")

@@ -72,7 +72,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trusted_texts(spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFrame:
-    """The texts (``text``) of documents that labellers found good.
+    """The texts (``text``, ``lang``) of documents that labellers found good.
 
     Their ids are joined as bitmaps, one for each 32,768 ids. These are small
     enough for Spark to send them to the texts until ids are in the tens of
@@ -81,9 +81,9 @@ def trusted_texts(spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFram
     good = read_table(spark, sf_dir, "labels").where("quality = 1")
     bits = F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits")
     good = stored(good.groupBy(F.bitmap_bucket_number("doc_id").alias("range")).agg(bits), "trusted_ids")
-    texts = docs.select("text", F.bitmap_bucket_number("doc_id").alias("range"), F.bitmap_bit_position("doc_id").cast("int").alias("place"))
+    texts = docs.select("text", "lang", F.bitmap_bucket_number("doc_id").alias("range"), F.bitmap_bit_position("doc_id").cast("int").alias("place"))
     byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return texts.join(good, "range").where(F.getbit(byte, F.col("place") % 8) == 1).select("text")
+    return texts.join(good, "range").where(F.getbit(byte, F.col("place") % 8) == 1).select("text", "lang")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_quality(documents):
     assert judge_quality(docs, docs.where("false")).where("kept").count() == 0
 
 
+def test_slightly_damaged_text_is_not_good(documents):
+    rng = random.Random(4)
+    good = [(i, text(rng, "north"), "north", "web") for i in range(120)]
+    # Text damaged for this test: every 30th character is replaced.
+    junk = [(500 + i, "".join("x" if k % 30 == 9 else c for k, c in enumerate(text(rng, "north"))), "north", "web") for i in range(40)]
+    docs = documents(*good, *junk)
+    kept = {r["doc_id"] for r in good_documents(docs, docs.where("doc_id < 100")).collect()}
+    assert kept == set(range(120))
+
+
 def test_trusted_texts_are_those_labelled_good(documents, spark, tmp_path):
     ids = [*range(-20, 60), *range(32_760, 32_780), 65_536, 65_537, 10**12, None]
     labels = [(i, int(i % 3 == 0)) for i in ids if i is not None and i % 5] + [(64, 1), (7, None)]
