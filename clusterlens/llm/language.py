@@ -7,18 +7,15 @@ well as known text does are marked as rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterlens.llm.ngrams import Scorer, code_points, fit_models
+from clusterlens.llm.ngrams import fit_models
 
 ORDER = 4
-SLOT_BITS = 20
 
 
 @lru_cache(maxsize=1)
@@ -60,39 +57,20 @@ def identify_language(
     share = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col("lang"))
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
     sample = known.where(drawn < share).select(F.col("lang").alias("model"), "text")
-    models = fit_models(sample, ORDER, letters_only, SLOT_BITS, modified=False)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    models = fit_models(sample, ORDER, letters_only, modified=False)
+    lowest = F.array_min("entropy")
+    share = 1 / F.aggregate("entropy", F.lit(0.0), lambda total, e: total + F.exp(sharpness * (lowest - e)))
+    best = F.element_at(F.array(*map(F.lit, models.names)), F.array_position("entropy", lowest).cast("int"))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(shared.value, letters_only)
-        names = np.array(shared.value.names, dtype=object)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            entropy, _ = scorer(texts)
-            best = entropy.argmin(axis=1)
-            lowest = entropy[np.arange(len(texts)), best]
-            share = 1 / np.exp(sharpness * (lowest[:, None] - entropy)).sum(axis=1)
-            letters = np.array([bool(t) and bool((letters_only(code_points(t)) != 32).any()) for t in texts], bool)
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"],
-                    "lang_pred": np.where(letters, names[best], "und"),
-                    "score": np.where(letters, share, 0.0),
-                    "cross_entropy": np.where(letters, lowest, np.nan),
-                    "size": [len(t or "") for t in texts],
-                }
-            )
-
-    schema = "lang_pred string, score double, cross_entropy double, size long"
-    fits = sample.select(F.col("model").alias("id"), "text").mapInPandas(score, f"id string, {schema}")
+    fits = models.with_entropy(sample.where(F.char_length("text") > 200)).select("model", lowest.alias("lowest"))
     limits = {
-        r["id"]: r["most"]
-        for r in fits.where("size > 200").groupBy("id").agg(F.percentile_approx("cross_entropy", accepted, 10_000).alias("most")).collect()
+        r["model"]: r["most"]
+        for r in fits.groupBy("model").agg(F.percentile_approx("lowest", accepted, 10_000).alias("most")).collect()
     }
     limit = F.element_at(F.create_map(*(F.lit(x) for name in models.names for x in (name, limits.get(name, 1e9)))), F.col("lang_pred"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select(F.col("doc_id").alias("id"), "text").mapInPandas(score, f"id {id_type}, {schema}")
-    return found.select(
-        F.col("id").alias("doc_id"), "lang_pred", "score", F.nanvl("cross_entropy", F.lit(None)).alias("cross_entropy"),
-        F.coalesce(F.col("cross_entropy") > limit, F.lit(True)).alias("rejected"),
-    )
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = models.with_entropy(docs.select("doc_id", "text")).select(
+        "doc_id", F.when(letters, best).otherwise("und").alias("lang_pred"), F.when(letters, share).otherwise(0.0).alias("score"),
+        F.when(letters, lowest).alias("cross_entropy"),
+    )
+    return found.withColumn("rejected", F.coalesce(F.col("cross_entropy") > limit, F.lit(True)))

@@ -1,9 +1,9 @@
 """Character n-gram language models with interpolated Kneser-Ney smoothing.
 
 Counting and smoothing are Spark aggregations and joins of count tables, dealt
-out by n-gram. The finished model is hashed into a fixed number of slots, which
-bounds its size whatever the text it learned from, and goes to the scoring
-tasks as sorted arrays of slots and values.
+out by n-gram. The log probability of a text is a sum over its n-grams, so a
+finished model can be cut into tables of bounded size. Tasks look up the n-grams
+of a text in one table, by 64-bit hashes; what several tables find is added up.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from clusterlens.llm.common import cut, stored
 BLOCK_CHARS = 1 << 20
 #: Odd multiplier of the rolling hash of code points.
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The most n-grams, and models, in a table that a task holds.
+TABLE_NGRAMS, TABLE_MODELS = 1 << 22, 8
 
 Fold = Callable[[np.ndarray], np.ndarray]
 
@@ -42,9 +46,11 @@ def rolling_hashes(codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
             power = power * STEP
 
 
-def slots(codes: np.ndarray, order: int, bits: int) -> list[np.ndarray]:
-    """For each length up to ``order``, the slot of the n-gram ending at each position."""
-    return [((h ^ (h >> np.uint64(29))) * STEP >> np.uint64(64 - bits)).astype(np.int32) for h in rolling_hashes(codes, order)]
+def keys(codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length up to ``order``, the key of the n-gram ending at each position; 0 is that of the empty one."""
+    for k, h in enumerate(rolling_hashes(codes, order), 1):
+        with np.errstate(over="ignore"):
+            yield ((h ^ (h >> np.uint64(29))) + np.uint64(k)) * STEP
 
 
 def blocks(texts: Sequence[str | None], order: int, fold: Fold) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,14 +122,20 @@ def discounts(level: DataFrame, modified: bool) -> DataFrame:
     return table.select("model", *((off(k) if modified else one).alias(f"off{k}") for k in (1, 2, 3)))
 
 
-def kneser_ney(counts: DataFrame, order: int, modified: bool) -> tuple[DataFrame, DataFrame]:
-    """Smoothed log probabilities of all n-grams up to ``order``, and log back-off weights of contexts.
+def kneser_ney(counts: DataFrame, order: int, modified: bool) -> DataFrame:
+    """What each n-gram adds to the log probability of a text.
 
     ``counts`` holds n-grams of length ``order`` (``model``, ``gram``, ``n``).
     A shorter n-gram counts the different characters seen before it. Each
     n-gram's count is joined with the total of its context and with the
     probability of the n-gram without its first character. ``modified`` uses a
     discount each for counts of one, two and more, else one discount for all.
+
+    Returns ``model``, ``gram``, ``value`` and ``weight``. A character costs the
+    back-off weights of all contexts before it (``weight``) and the probability
+    of an unseen character (the empty n-gram's ``value``). Every known n-gram
+    that ends with it puts its own probability in place of its context's weight
+    and the next shorter n-gram's probability; ``value`` is that difference.
     """
     levels = {order: stored(counts, "ngram_counts")}
     for k in range(order - 1, 0, -1):
@@ -131,7 +143,8 @@ def kneser_ney(counts: DataFrame, order: int, modified: bool) -> tuple[DataFrame
             levels[k + 1].groupBy("model", F.substring("gram", 2, k).alias("gram")).agg(F.count("*").alias("n"))
         )
     shorter = levels[1].groupBy("model").agg(F.lit("").alias("gram"), (1 / (F.count("*") + 1)).alias("p"))
-    probabilities, weights = [], []
+    none = F.lit(0.0)
+    found = [shorter.select("model", "gram", F.log("p").alias("value"), none.alias("weight"))]
     for k in range(1, order + 1):
         off = F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3"))
         grams = (
@@ -143,93 +156,155 @@ def kneser_ney(counts: DataFrame, order: int, modified: bool) -> tuple[DataFrame
         contexts = grams.groupBy("model", "context").agg(
             F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight")
         )
+        backed_off = F.col("weight") * F.col("p_shorter")
         level = cut(
             grams.join(contexts, ["model", "context"])
             .join(shorter.select("model", F.col("gram").alias("suffix"), F.col("p").alias("p_shorter")), ["model", "suffix"])
-            .select("model", "gram", ((F.col("n") - F.col("off")) / F.col("total") + F.col("weight") * F.col("p_shorter")).alias("p"))
+            .select("model", "gram", ((F.col("n") - F.col("off")) / F.col("total") + backed_off).alias("p"), backed_off.alias("backed_off"))
         )
-        probabilities.append(level.select("model", "gram", F.log("p").alias("value")))
-        weights.append(contexts.select("model", F.col("context").alias("gram"), F.log("weight").alias("value")))
+        found.append(level.select("model", "gram", F.log(F.col("p") / F.col("backed_off")).alias("value"), none.alias("weight")))
+        found.append(contexts.select("model", F.col("context").alias("gram"), none.alias("value"), F.log("weight").alias("weight")))
         shorter = level
-    return reduce(DataFrame.union, probabilities), reduce(DataFrame.union, weights)
+    return reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
-class NgramModels:
-    """Models as sorted arrays: for (model, length), slots in ascending order and their values."""
+class Table:
+    """Some n-grams of some models: keys in ascending order, then for each model a row of what they add.
+
+    ``sums`` holds value and weight together. A last key that no n-gram has adds nothing.
+    """
 
     order: int
-    bits: int
-    names: tuple[str, ...]
-    probabilities: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]
-    weights: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]
-    unseen: dict[str, float]
+    models: range
+    keys: np.ndarray
+    sums: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, order: int, models: range) -> Table:
+        """From ``model`` (its position), ``key``, ``value`` and ``weight``."""
+        found, at = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
+        found = np.append(found, np.uint64(2**64 - 1))
+        cell = (rows["model"].to_numpy() - models.start) * len(found) + at
+
+        def spread(name: str) -> np.ndarray:
+            return np.bincount(cell, rows[name].to_numpy(), len(models) * len(found)).astype(np.float32).reshape(len(models), -1)
+
+        weights = spread("weight")
+        return cls(order, models, found, spread("value") + weights, weights)
+
+
+class Scorer:
+    """Looks the n-grams of texts up in a table; made once in each task."""
+
+    def __init__(self, table: Table, n_models: int, fold: Fold) -> None:
+        self.table, self.n_models, self.fold = table, n_models, fold
+        # Keys are spread evenly: their first bits tell where to look, give or take a few places.
+        bits = len(table.keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        counts = np.bincount((table.keys >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first = (np.cumsum(counts) - counts).astype(np.int32)
+
+    def _find(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each key stands in the table; the last place for those it hasn't."""
+        known = self.table.keys
+        at = self.first[wanted >> self.shift]
+        there = known[at]
+        before = np.flatnonzero(there < wanted)
+        while len(before):
+            at[before] += 1
+            there[before] = known[at[before]]
+            before = before[there[before] < wanted[before]]
+        at[there != wanted] = len(known) - 1
+        return at
+
+    def __call__(self, texts: Sequence[str | None]) -> np.ndarray:
+        """What the table adds to the cross-entropy of each text under each model, in nats a character."""
+        table, order = self.table, self.table.order
+        sums = np.zeros((len(texts), self.n_models))
+        sizes = np.zeros(len(texts))
+        for codes, owners, starts in blocks(texts, order, self.fold):
+            context = ~inside(len(codes), starts, order)
+            ends = np.append(starts[1:] - order + 1, len(codes))
+            np.add.at(sizes, owners, ends - starts)
+            for k, wanted in enumerate(keys(codes, order), 1):
+                at = self._find(wanted)
+                # An n-gram's weight counts for the character after it: from the one before a piece to the last but one.
+                edges = at[starts - 1], at[ends - 1]
+                at[context] = len(table.keys) - 1
+                for j, model in enumerate(table.models):
+                    found = np.add.reduceat(table.sums[j][at], starts - order + 1, dtype=np.float64)
+                    if k < order:
+                        found += table.weights[j][edges[0]] - table.weights[j][edges[1]]
+                    np.add.at(sums[:, model], owners, found)
+        if table.keys[0] == 0:
+            sums[:, table.models] += sizes[:, None] * table.sums[:, 0]
+        return -sums / np.maximum(sizes, 1)[:, None]
+
 
+@dataclass(frozen=True)
+class NgramModels:
+    """Models by name, as tables that were sent to the executors."""
 
-def fit_models(texts: DataFrame, order: int, fold: Fold, bits: int, modified: bool) -> NgramModels:
+    names: tuple[str, ...]
+    tables: tuple[Broadcast[Table], ...]
+    fold: Fold
+
+    def _entropy(self, shared: Broadcast[Table]) -> Column:
+        n_models, fold = len(self.names), self.fold
+
+        @F.pandas_udf("array<double>")
+        def entropy(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            scorer = Scorer(shared.value, n_models, fold)
+            for texts in batches:
+                yield pd.Series(list(scorer(texts.tolist())))
+
+        return entropy("text")
+
+    def with_entropy(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (``text`` and others) with ``entropy``, the cross-entropy of the text under each model in nats a character.
+
+        With several tables, each has its own tasks, which read all texts; what
+        they find is added up by hashes of the text and joined to the rows.
+        """
+        if len(self.tables) == 1:
+            return rows.withColumn("entropy", self._entropy(self.tables[0]))
+        names = ["text_hash", "text_hash2"]
+        hashes = F.xxhash64("text").alias(names[0]), F.xxhash64(F.lit(1), "text").alias(names[1])
+        parts = reduce(DataFrame.union, (rows.select(*hashes, self._entropy(t).alias("part")) for t in self.tables))
+        # Copies of a text are in all parts alike, so the mean is that of one copy.
+        total = F.array(*(F.avg(F.col("part")[j]) * len(self.tables) for j in range(len(self.names))))
+        found = stored(parts.groupBy(*names).agg(total.alias("entropy")), "entropies")
+        return rows.select("*", *hashes).join(found, names).drop(*names)
+
+
+def fit_models(texts: DataFrame, order: int, fold: Fold, modified: bool) -> NgramModels:
     """One model for each value of ``model`` in ``texts`` (``model``, ``text``).
 
-    The driver receives at most ``2 ** bits`` values for each model and length,
-    however much text there is; of n-grams in the same slot the likelier counts.
+    Every n-gram is kept. The driver receives one table at a time, of about
+    ``TABLE_NGRAMS`` n-grams at most, and sends it to the executors.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, rows in batch.groupby(batch["gram"].str.len()):
-                ends = slots(code_points("".join(rows["gram"])), length, bits)[-1][length - 1 :: length] if length else 0
-                yield pd.DataFrame({"model": rows["model"], "length": length, "slot": ends, "value": rows["value"]})
-
-    def arrays(table: DataFrame) -> dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]:
-        rows = table.mapInPandas(hashed, "model string, length int, slot int, value float")
-        few = rows.groupBy("model", "length", "slot").agg(F.max("value").alias("value")).toPandas()
-        return {
-            key: (part["slot"].to_numpy(np.int32), part["value"].to_numpy(np.float32))
-            for key, part in few.sort_values("slot").groupby(["model", "length"])
-        }
-
-    probabilities, weights = map(arrays, kneser_ney(ngram_counts(texts, order, fold), order, modified))
-    names = tuple(sorted({name for name, _ in probabilities}))
-    unseen = {m: float(weights[m, 0][1][0]) - float(np.log(len(probabilities[m, 1][0]) + 1)) for m in names}
-    return NgramModels(order, bits, names, probabilities, weights, unseen)
-
-
-class Scorer:
-    """Looks texts up in the arrays of ``models``; made once in each Python worker."""
-
-    def __init__(self, models: NgramModels, fold: Fold) -> None:
-        self.models, self.fold = models, fold
-        self.probabilities = {k: self._spread(*v) for k, v in models.probabilities.items()}
-        self.weights = {k: self._spread(*v) for k, v in models.weights.items() if k[1]}
-
-    def _spread(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Values by slot, 0 where there is none: no log probability is 0, and 0 is the weight of an unseen context."""
-        table = np.zeros(1 << self.models.bits, np.float32)
-        table[at] = values
-        return table
-
-    def _log_p(self, name: str, found: list[np.ndarray]) -> np.ndarray:
-        """Log probability of each position, given what precedes it."""
-        order = self.models.order
-        total = self.probabilities[name, order][found[-1]]
-        at = np.flatnonzero(total == 0)
-        for k in range(order - 1, 0, -1):
-            # The context of k characters ends one position earlier.
-            total[at] += self.weights[name, k][found[k - 1][at - 1]]
-            p = self.probabilities[name, k][found[k - 1][at]]
-            total[at] += p
-            at = at[p == 0]
-        total[at] += self.models.unseen[name]
-        return total
-
-    def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy in nats a character of each text under each model, and each text's length."""
-        sums = np.zeros((len(texts), len(self.models.names)))
-        sizes = np.zeros(len(texts))
-        for codes, owners, starts in blocks(texts, self.models.order, self.fold):
-            mask = inside(len(codes), starts, self.models.order)
-            found = slots(codes, self.models.order, self.models.bits)
-            np.add.at(sizes, owners, np.diff(np.append(starts, len(codes) + self.models.order - 1)) - self.models.order + 1)
-            for j, name in enumerate(self.models.names):
-                # Zeros stand between pieces, so each sum runs up to the next piece.
-                np.add.at(sums[:, j], owners, np.add.reduceat(np.where(mask, self._log_p(name, found), 0.0), starts - self.models.order + 1))
-        return -sums / np.maximum(sizes, 1)[:, None], sizes
+                *_, last = keys(code_points("".join(rows["gram"])), length) if length else [np.zeros(len(rows), np.uint64)]
+                ends = last[length - 1 :: length] if length else last
+                yield pd.DataFrame({"model": rows["model"], "key": ends.view(np.int64), "value": rows["value"], "weight": rows["weight"]})
+
+    found = kneser_ney(ngram_counts(texts, order, fold), order, modified)
+    found = stored(found.mapInPandas(hashed, "model string, key long, value float, weight float"), "ngram_models")
+    sizes = {r["model"]: r["count"] for r in found.groupBy("model").count().collect()}
+    names = sorted(sizes)
+    tables = []
+    for start in range(0, len(names), TABLE_MODELS):
+        models = range(start, min(start + TABLE_MODELS, len(names)))
+        group = [names[i] for i in models]
+        parts = -(-sum(sizes[name] for name in group) // TABLE_NGRAMS)
+        position = F.array_position(F.array(*map(F.lit, group)), F.col("model")) - 1 + start
+        rows = found.where(F.col("model").isin(group)).select(position.cast("int").alias("model"), "key", "value", "weight")
+        for part in range(parts):
+            table = Table.of(rows.where(F.pmod("key", F.lit(parts)) == part).toArrow(), order, models)
+            tables.append(texts.sparkSession.sparkContext.broadcast(table))
+    return NgramModels(tuple(names), tuple(tables), fold)

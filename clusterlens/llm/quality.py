@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.llm.common import stored
-from clusterlens.llm.ngrams import Scorer, fit_models
+from clusterlens.llm.ngrams import NgramModels, fit_models
 
 ORDER = 4
-SLOT_BITS = 20
 #: Fewer trusted texts than this say too little about what is usual in a language.
 FEW = 20
 
@@ -28,45 +26,33 @@ def _half(text: str = "text") -> Column:
     return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
-def _perplexity(spark: SparkSession, trusted: DataFrame) -> Column | None:
-    """The perplexity per character of column ``text``, null for empty and null texts; None if nothing is trusted.
+def _with_perplexity(rows: DataFrame, models: NgramModels) -> DataFrame:
+    """``rows`` (``text`` and others) with the ``perplexity`` per character, null for empty and null texts.
 
-    Each half of the trusted texts has a modified Kneser-Ney model, and a text
-    is scored by the half it isn't in. So no text is judged by a model that
-    learned from it, and trusted texts score like new ones of the same kind.
+    There is a model of each half of the trusted texts, and a text is scored by
+    the half it isn't in. So no text is judged by a model that learned from it,
+    and trusted texts score like new ones of the same kind.
     """
-    known = trusted.where(F.length("text") > 0).select(_half().cast("string").alias("model"), "text")
-    models = fit_models(known, ORDER, digits_alike, SLOT_BITS, modified=True)
-    if not models.names:
-        return None
-    shared = spark.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def perplexity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        scorer = Scorer(shared.value, digits_alike)
-        for texts, halves in batches:
-            entropy, sizes = scorer(texts.tolist())
-            # With a single trusted text there is one model only.
-            other = np.minimum(1 - halves.to_numpy(), entropy.shape[1] - 1)
-            yield pd.Series(np.where(sizes > 0, np.exp(entropy[np.arange(len(texts)), other]), np.nan))
-
-    return F.nanvl(perplexity("text", _half()), F.lit(None).cast("double"))
+    # With a single trusted text there is one model only.
+    other = F.least(1 - _half(), F.lit(len(models.names) - 1))
+    return models.with_entropy(rows).withColumn("perplexity", F.when(F.length("text") > 0, F.exp(F.get("entropy", other))))
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, columns: Sequence[str], quantile: float, tolerance: float) -> DataFrame:
     """``columns`` of each document as struct ``doc``, with ``perplexity``, ``most`` and ``kept``."""
     boxed = F.struct(*columns).alias("doc")
-    perplexity = _perplexity(docs.sparkSession, trusted)
-    if perplexity is None:
+    known = trusted.where(F.length("text") > 0).select("lang", "text")
+    models = fit_models(known.select(_half().cast("string").alias("model"), "text"), ORDER, digits_alike, modified=True)
+    if not models.names:
         nothing = F.lit(None).cast("double")
         return docs.select(boxed, nothing.alias("perplexity"), nothing.alias("most"), F.lit(False).alias("kept"))
-    sound = stored(trusted.where(F.length("text") > 0).select("lang", perplexity.alias("perplexity")), "trusted_perplexity")
+    sound = stored(_with_perplexity(known, models).select("lang", "perplexity"), "trusted_perplexity")
     limit = F.percentile_approx("perplexity", quantile, 10_000) * tolerance
     limits = sound.groupBy(F.col("lang").alias("of")).agg(limit.alias("own"), F.count("*").alias("n"))
-    scored = docs.select(boxed, perplexity.alias("perplexity"))
     most = F.when(F.col("n") >= FEW, F.col("own")).otherwise(F.greatest("own", "overall"))
     return (
-        scored.join(F.broadcast(limits), F.col("doc.lang").eqNullSafe(F.col("of")), "left")
+        _with_perplexity(docs.select(boxed, "text"), models).select("doc", "perplexity")
+        .join(F.broadcast(limits), F.col("doc.lang").eqNullSafe(F.col("of")), "left")
         .crossJoin(F.broadcast(sound.agg(limit.alias("overall"))))
         .select("doc", "perplexity", most.alias("most"))
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))

@@ -2,6 +2,7 @@
 
 import random
 
+from clusterlens.llm import ngrams
 from clusterlens.llm.language import identify_language
 from clusterlens.llm.quality import good_documents, judge_quality
 from clusterlens.llm.queries import trusted_texts
@@ -26,6 +27,31 @@ def test_languages(documents):
     assert {r["lang_pred"] for r in identify_language(documents(*new), known.where("false")).collect()} == {"und"}
 
 
+def test_many_known_ngrams_do_not_make_other_text_known(documents):
+    rng = random.Random(5)
+    # Text made up for this test: a million random signs, each passage written twice.
+    signs = ["".join(map(chr, rng.choices(range(0x4E00, 0x5E00), k=50_000))) for _ in range(20)]
+    known = [(i, text(rng, "north"), "north", "web") for i in range(60)] + [(100 + i, s, "signs", "web") for i, s in enumerate(signs * 2)]
+    new = [(i, text(rng, "north", 20), "north", "web") for i in range(20)] + [(50, signs[0][:300], "signs", "web")]
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_language(documents(*new), documents(*known)).collect()}
+    assert got == {i: lang for i, _, lang, _ in new}
+
+
+def test_models_cut_into_tables_score_alike(documents, monkeypatch):
+    rng = random.Random(6)
+    docs = documents(*[(i, text(rng, lang), lang, "web") for i, lang in enumerate(["north", "south"] * 20)], (90, None), (91, ""), (0, "kalo"), (1, "kalo"))
+
+    def scores():
+        rows = identify_language(docs, docs.where("lang != 'en'")).collect()
+        return sorted((r["doc_id"], r["lang_pred"], round(r["cross_entropy"] or 0, 4)) for r in rows)
+
+    whole = scores()
+    monkeypatch.setattr(ngrams, "TABLE_NGRAMS", 1000)
+    assert scores() == whole
+    monkeypatch.setattr(ngrams, "TABLE_MODELS", 1)
+    assert scores() == whole
+
+
 def test_quality(documents):
     rng = random.Random(2)
     good = [(i, text(rng, lang), lang, "web") for i, lang in enumerate(["north", "south"] * 80)]
