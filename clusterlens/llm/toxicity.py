@@ -117,13 +117,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000,
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks the documents to learn from:
     at most ``max_labelled`` of each kind, taken in order of a hash, without
     texts longer than ``max_chars``. Half of them train the dictionaries; the
-    other half calibrates how window gains count. A score covers every window
-    of the whole text; a null text counts as empty. If labels of one kind are
+    other half calibrates how window gains count, each kind weighted to its share
+    of all labels, so that scores don't depend on how many labels there are. A
+    score covers every window of the whole text; a null text counts as empty. If labels of one kind are
     missing, all scores are 0. Other columns of ``docs`` are ignored.
 
     Returns ``doc_id``, ``score`` (0 to 1) and ``predicted``, 1 from 0.5 on.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(max_labelled) for kind in (0, 1)]
     # At most twice max_labelled ids are sent to the tasks.
@@ -152,7 +154,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000,
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found)
 
     calibration = measured(sample.where("not trains"), "toxic").withColumn("label", F.col("toxic").cast("double"))
-    model = LogisticRegression(regParam=0.001).fit(stored(calibration.select("label", "features"), "toxicity_gains"))
+    # Each labelled document stands for those of its kind that were left out.
+    stands_for = [max(1.0, counts[kind] / max_labelled) for kind in (0, 1)]
+    calibration = calibration.withColumn("weight", F.when(F.col("toxic") == 1, stands_for[1]).otherwise(stands_for[0]))
+    gained = stored(calibration.select("label", "weight", "features"), "toxicity_gains")
+    model = LogisticRegression(regParam=0.001, weightCol="weight").fit(gained)
     score: Column = vector_to_array("probability")[1]
     return model.transform(measured(docs, "doc_id")).select("doc_id", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

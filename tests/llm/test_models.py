@@ -99,3 +99,24 @@ def test_toxicity(documents, spark):
     assert sum(got[i]["predicted"] == i % 2 for i in range(400, 600)) >= 190
     assert got[900]["predicted"] == got[901]["predicted"] == 0
     assert {r["score"] for r in score_toxicity(documents(*rows[:5]), labels.where("toxic = 1")).collect()} == {0.0}
+
+
+def test_toxicity_scores_do_not_depend_on_the_number_of_labels(documents, spark):
+    rng = random.Random(7)
+
+    def row(i):
+        # The insult is made up for this test; an eighth of the ordinary texts quote it too.
+        words = text(rng, "north", 40).split()
+        if i < 200 or i % 8 == 0:
+            words[10] = words[20] = "blockhead"
+        return i, " ".join(words)
+
+    docs = documents(*[row(i) for i in range(2600)])
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(2600)], "doc_id long, toxic int")
+
+    insulting = docs.where("text like '%blockhead%'").select("doc_id")
+
+    def mean_score(cap):
+        return score_toxicity(docs, labels, cap).join(insulting, "doc_id").agg({"score": "avg"}).first()[0]
+
+    assert abs(mean_score(200) - mean_score(4000)) < 0.15
