@@ -63,7 +63,7 @@ def tile(item: Sequence[int], passages: Sequence[int], shortest: int) -> int:
                 while (
                     i + n < len(item) and j + n < len(passages) and item[i + n] == passages[j + n]
                     and not in_item[i + n] and not in_passages[j + n]
-                ):
+                ):
                     n += 1
                 if n >= length:
                     found.append((-n, i, j))

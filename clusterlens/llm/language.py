@@ -53,7 +53,7 @@ def identify_language(
         return docs.select(
             "doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
             F.lit(None).cast("double").alias("cross_entropy"), F.lit(True).alias("rejected"),
-        )
+        )
     share = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col("lang"))
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
     sample = known.where(drawn < share).select(F.col("lang").alias("model"), "text")

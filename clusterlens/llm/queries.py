@@ -14,6 +14,7 @@ from clusterlens.llm.common import stored
 from clusterlens.llm.decontaminate import find_leaks
 from clusterlens.llm.exact_dedup import exact_dedup
 from clusterlens.llm.language import identify_language
+from clusterlens.llm.manifest import folded, merkle_proofs, proof_digests, row_digest
 from clusterlens.llm.mixing import mixing_plan
 from clusterlens.llm.quality import judge_quality
 from clusterlens.llm.simhash import near_duplicates
@@ -21,6 +22,7 @@ from clusterlens.llm.token_file import token_index, write_tokens
 from clusterlens.llm.suffixes import remove_repeated_passages
 from clusterlens.llm.toxicity import score_toxicity
 from clusterlens.llm.urls import Rule, filter_urls
+from clusterlens.llm.whitening import whiten
 from clusterlens.session import work_path
 from clusterlens.sources.tables import read_table
 
@@ -116,3 +118,30 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats passages that occur earlier in the corpus."""
     return remove_repeated_passages(read_table(spark, sf_dir, "documents")).drop("kept_text")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 32 components of largest variance of each embedding, uncorrelated and of variance 1."""
+    white = whiten(read_table(spark, sf_dir, "embeddings"))
+    found = white.select("*", F.posexplode("whitened").alias("at", "value"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error",
+    )
+
+
+def tamper_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof in a manifest of the corpus, and whether it still holds after line ends were deleted from half of the texts."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    shorter = F.replace("text", F.lit("\n"), F.lit(""))
+    leaves = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "source", row_digest([*fields, F.col("text")]).alias("leaf"),
+        F.when(tampered, row_digest([*fields, shorter])).alias("changed_leaf"),
+    )
+    proofs = merkle_proofs(leaves, digest="leaf", group="source", order="doc_id")
+    found = proofs.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(proof_digests(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.coalesce("row.changed_leaf", "row.leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))

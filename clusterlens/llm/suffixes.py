@@ -219,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("key", "doc_id", "anchor").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
         .select("doc_id", F.col("anchor").alias("place"), "mask"),
         "repeated_strings",
-    )
+    )
     repeated = known.where("repeats").select("doc_id", "place", F.lit(-1).cast("long").alias("mask")).union(single)
     by_text = repeated.groupBy("doc_id", F.shiftright("place", TIE).alias("tie")).agg(
         F.collect_list("place").alias("places"), F.collect_list("mask").alias("masks")
@@ -252,7 +252,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     return (
         docs.join(by_text, same, "left").select(docs["doc_id"], "text", "places", "masks")
         .mapInArrow(cut_out, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")
-    )
+    )
 
 
 #: Arrow types of the result's columns after the id.

@@ -134,7 +134,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000,
         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
         .withColumn("trains", F.xxhash64("doc_id", F.lit("half")) % 2 == 0),
         "toxicity_sample",
-    )
+    )
     texts: tuple[list[bytes], list[bytes]] = ([], [])
     for row in sample.where("trains").select("toxic", "text").collect():
         texts[row["toxic"]].append(row["text"].lower().encode())

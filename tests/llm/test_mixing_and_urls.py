@@ -116,7 +116,7 @@ def test_leaks_are_found_in_any_order(spark, documents):
     docs = documents(
         (1, "before " + " ".join(item).upper() + ", after"), (2, turned), (3, " ".join(item[:20])), (4, " ".join(item[:10] * 3)),
         (5, None), (6, "too short"), (7, " ".join(f"{a} x" for a in item)),
-    )
+    )
     for block in (8_000_000, 50):
         assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, block_chars=block).collect()) == [(1, 1), (2, 1)]
         assert sorted(r["doc_id"] for r in without_leaks(docs, benchmark, block_chars=block).collect()) == [3, 4, 5, 6, 7]
