@@ -685,7 +685,7 @@ def jobs_losing_credentials(query_runs: DataFrame, tickets: DataFrame, as_of) ->
     return jobs.join(per_user, "run_as", "left").select(
         "run_id", "host", "run_as", F.coalesce("n", F.lit(0)).alias("credentials"), "valid_until",
         seconds_between(asof, F.col("valid_until")).alias("seconds_left"),
-    )
+    )
 
 
 def key_change_plan(keytab_entries: DataFrame, tickets: DataFrame, events: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -712,4 +712,4 @@ def key_change_plan(keytab_entries: DataFrame, tickets: DataFrame, events: DataF
         "principal", "keytabs", F.coalesce("live_tickets", F.lit(0)).alias("live_tickets"),
         F.coalesce("active_hosts", F.lit(0)).alias("active_hosts"), "last_used",
         F.coalesce(quiet, F.lit(0)).cast("int").alias("quiet_hour"),
-    )
+    )

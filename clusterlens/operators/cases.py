@@ -42,7 +42,7 @@ def with_symptoms(incidents: DataFrame, classified: DataFrame, probe_results: Da
     return incidents.join(found, "incident_id", "left").select(
         *incidents.columns, F.coalesce("errors", F.lit(0)).alias("errors"), F.coalesce("error_codes", none).alias("error_codes"),
         "top_code", F.coalesce("failed_probes", none).alias("failed_probes"),
-    )
+    )
 
 
 def solved_cases(solved: DataFrame, classified: DataFrame, probe_results: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def solved_cases(solved: DataFrame, classified: DataFrame, probe_results: DataFr
         (seconds_between(F.col("opened_at"), F.col("closed_at")) / 3600).alias("hours_to_close"),
         "errors", "error_codes", "top_code", error_root_cause(F.col("top_code")).alias("root_cause"),
         error_fix(F.col("top_code")).alias("fix"), "failed_probes",
-    )
+    )
 
 
 def similar_cases(incidents: DataFrame, cases: DataFrame, k: int = 3) -> DataFrame:

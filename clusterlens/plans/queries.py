@@ -343,7 +343,7 @@ def stuck_query_causes(spark, base):
     return diagnostics.stuck_query_causes(
         _t(spark, base, "query_runs"), _classified(spark, base), _t(spark, base, "probe_results"),
         _t(spark, base, "lock_snapshots"), AUDIT_AS_OF,
-    )
+    )
 
 
 def concurrent_queries_peak(spark, base):

@@ -34,7 +34,7 @@ def test_result_regressions(spark):
         (1, "cent"): amount, (1, "was_nan"): amount, (1, "inf"): amount, (1, "was_null"): amount,
         (2, "gone"): ("missing", [], 1, 0), (2, "new"): ("extra", [], 0, 2),
         (3, "k"): ("changed", ["items", "label", "latest"], 1, 1), (3, "twice"): ("copies", [], 2, 1),
-    }
+    }
 
 
 def test_each_regression_query_gets_a_verdict(spark, tmp_path):

@@ -31,7 +31,7 @@ def test_jobs_losing_credentials(spark):
             ("TGT", "ann/x@A", "s", "F", at(-1), at(60), None), ("TGT", "Bob@A", "s", "F", at(-1), at(60), None),
         ],
         TICKETS,
-    )
+    )
     got = audits.jobs_losing_credentials(runs, tickets, "2026-03-31 00:00:00").collect()
     assert {(r["run_id"], r["credentials"], r["seconds_left"]) for r in got} == {(1, 2, 9 * 3600.0), (2, 0, None)}
 
@@ -54,7 +54,7 @@ def test_blamed_hosts(spark):
             event(4, 0, "h2", message="slow response x ms from h3"), event(5, 0, "h1", message="retrying connection to h7"),
         ],
         EVENTS,
-    )
+    )
     classified = spark.createDataFrame([("h9",), ("h9",), ("h1",)], "host string")
     hosts = spark.createDataFrame([("h9", "c")], "host string, cluster string")
     got = {tuple(r) for r in logs.blamed_hosts(events, classified, hosts).collect()}

@@ -51,7 +51,7 @@ def test_kdc_outages(spark):
         kdc_event(4, 3650, "k1", "AS_REQ x"), kdc_event(4, 3650, "k1", "AS_REQ x"), kdc_event(5, 3700, "k2", "AS_REP x"),
         kdc_event(6, 3800, "k1", "AS_REQ x"), kdc_event(7, 3810, "k1", "AS_REQ x"), kdc_event(8, 3900, "k1", "AS_REQ x", "ERROR"),
         kdc_event(9, 4000, "k9", "AS_REQ x"), kdc_event(10, 4030, "k9", "AS_REQ x"), kdc_event(11, 4060, "k9", "AS_REQ x"),
-    ]
+    ]
     hosts = spark.createDataFrame([("k1", "c"), ("k2", "c")], "host string, cluster string")
     got = logs.kdc_outages(spark.createDataFrame(rows, EVENTS), hosts).withColumn("s", F.unix_timestamp("started_at") - int(T0.timestamp()))
     got = got.withColumn("e", F.unix_timestamp("ended_at") - int(T0.timestamp()))
