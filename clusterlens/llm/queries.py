@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clusterlens.llm.common import stored
 from clusterlens.llm.decontaminate import find_leaks
 from clusterlens.llm.exact_dedup import exact_dedup
+from clusterlens.llm.katz import katz_scores
 from clusterlens.llm.language import identify_language
 from clusterlens.llm.manifest import folded, merkle_proofs, proof_digests, row_digest
 from clusterlens.llm.mixing import mixing_plan
@@ -54,9 +55,9 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup(read_table(spark, sf_dir, "documents"))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is one of the fifth that no model learns from."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(doc_id: str = "doc_id", one_in: int = 5) -> Column:
+    """Whether a document is one of the fifth, or other part, that no model learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % one_in == 0, F.lit(False))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,3 +146,11 @@ def tamper_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         folded(F.coalesce("row.changed_leaf", "row.leaf"), F.col("proof")).alias("folded_root"),
     )
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under a word model of nine tenths of them, beside counting words without context."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("learn", ~held_out(one_in=10))
+    return katz_scores(docs, "learn").select(
+        "doc_id", held_out(one_in=10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
