@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Spark's setting to remove a query's shuffle files when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders that ``stored`` wrote in this run, by their unique names.
+_written: dict[str, str] = {}
+
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged."""
@@ -36,9 +39,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    _written[path.rsplit("/", 1)[-1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this run and that nothing reads any more."""
+    spark = table.sparkSession
+    for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` with its lineage cut by a reliable checkpoint."""
     checkpoint_root(df.sparkSession)

@@ -11,7 +11,7 @@ answers with probabilities. So each length backs off to the one before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +19,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterlens.llm.common import stored
+from clusterlens.llm.common import discard, stored
 
 #: Bytes of text after which a block ends.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Tokens of the corpus for each shard.
 SHARD_TOKENS = 1 << 21
 #: Contexts with a larger part of all learned tokens than this are spread over the shards.
@@ -45,6 +46,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
         return (values ^ (values >> np.uint64(29))) * STEP
 
 
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """What ``packed`` made into ``parts``, one after another."""
+    return np.frombuffer(b"".join(map(zstandard.decompress, parts)), kind)
+
+
 def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts (``doc_id``, ``text``, ``learn``) as codes of tokens, with a hash for each code."""
     part, number, waiting = TaskContext.get().partitionId(), 0, []
@@ -68,16 +78,20 @@ def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.string())),
             "learn": pa.array([rows["learn"].to_pylist()]),
             "sizes": pa.array([(sizes + 1).tolist()]),
-            "codes": pa.array([codes.tobytes()]),
-            "words": pa.array([hashes.tobytes()]),
+            "codes": pa.array([packed(codes)]),
+            "words": pa.array([packed(hashes)]),
         }
         return pa.RecordBatch.from_pydict(found)
 
+    size = 0
     for batch in batches:
-        waiting.append(batch)
-        if sum(b["text"].nbytes for b in waiting) >= BLOCK_BYTES:
-            yield block()
-            number, waiting = number + 1, []
+        groups = (size + np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))) // BLOCK_BYTES
+        for a, b in zip(edges := [0, *(np.flatnonzero(np.diff(groups)) + 1), len(batch)], edges[1:], strict=False):
+            waiting.append(batch.slice(a, b - a))
+            size += waiting[-1]["text"].nbytes
+            if size >= BLOCK_BYTES:
+                yield block()
+                number, waiting, size = number + 1, [], 0
     if sum(map(len, waiting)):
         yield block()
 
@@ -116,10 +130,10 @@ class Question:
         ends, run_ends = np.append(first, len(self.shard)), np.append(np.searchsorted(starts, first), len(starts))
 
         def parts(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
-            return [values[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+            return [packed(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
         by_run = {"context": self.context[starts], "wide": self.wide[starts], "run": runs}
-        by_key = {"key": self.key, "count": self.count.astype(np.int32), "lower": self.lower}
+        by_key = {"key": self.key, "count": self.count.astype(np.int32), "lower": self.lower.astype(np.float32)}
         return pd.DataFrame(
             {"shard": shards, "block": block, **{k: parts(v, run_ends) for k, v in by_run.items()}, **{k: parts(v, ends) for k, v in by_key.items()}}
         )
@@ -127,7 +141,7 @@ class Question:
 
 def follow(row: dict, order: int, shards: int, learned: int) -> tuple[list[Level], Question | None]:
     """The levels of a block for which ``row`` has answers, and the question for the next one, up to ``order``."""
-    codes, words = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["words"], np.uint64)
+    codes, words = unpacked([row["codes"]], np.int32), unpacked([row["words"]], np.uint64)
     inner = codes != START
     learn = np.repeat(np.array(row["learn"], bool), np.array(row["sizes"]) + 1) & inner
     levels: list[Level] = []
@@ -153,8 +167,8 @@ def follow(row: dict, order: int, shards: int, learned: int) -> tuple[list[Level
             return levels, Question(shard[queue], context[queue], wide[queue], hashes[asked], count, lower[queue])
         answers = row["answers"][len(levels)]
         level = Level(at, hashes, np.zeros(len(hashes), np.int64), np.ones(len(hashes)))
-        level.counts[asked] = np.frombuffer(b"".join(a["counts"] for a in answers), np.int64)
-        level.chances[asked] = np.frombuffer(b"".join(a["chances"] for a in answers), np.float64)
+        level.counts[asked] = unpacked((a["counts"] for a in answers), np.int64)
+        level.chances[asked] = unpacked((a["chances"] for a in answers), np.float32)
         level.counts[start] = (levels or [level])[0].counts[END]
         levels.append(level)
     return levels, None
@@ -187,15 +201,12 @@ def left_over(total: np.ndarray, small: np.ndarray, lower: np.ndarray, kept: np.
 def merge(rows: pd.DataFrame) -> pd.DataFrame:
     """A shard of the table of n-grams, and which of them each block has asked for."""
 
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name]), kind)
-
-    keys, first, at = np.unique(joined("key", np.uint64), return_index=True, return_inverse=True)
-    run = joined("run", np.int32)
-    context, wide = np.repeat(joined("context", np.uint64), run)[first], np.repeat(joined("wide", bool), run)[first]
-    counts = np.bincount(at, joined("count", np.int32), len(keys)).astype(np.int64)
+    keys, first, at = np.unique(unpacked(rows["key"], np.uint64), return_index=True, return_inverse=True)
+    run = unpacked(rows["run"], np.int32)
+    context, wide = np.repeat(unpacked(rows["context"], np.uint64), run)[first], np.repeat(unpacked(rows["wide"], bool), run)[first]
+    counts = np.bincount(at, unpacked(rows["count"], np.int32), len(keys)).astype(np.int64)
     contexts, of = np.unique(context, return_inverse=True)
-    lower, seen = joined("lower", np.float64)[first], counts > 0
+    lower, seen = unpacked(rows["lower"], np.float32)[first].astype(np.float64), counts > 0
     if not contexts.any():
         # What comes before all words is one unknown word: it has what no known one takes.
         lower = (~seen).astype(float)
@@ -209,8 +220,8 @@ def merge(rows: pd.DataFrame) -> pd.DataFrame:
     )
     spread = np.unique(of[wide])
     found = {
-        "shard": rows["shard"].iloc[0], "blocks": rows["block"].tolist(), "sizes": [len(k) // 8 for k in rows["key"]], "at": at.astype(np.int32).tobytes(),
-        "counts": counts.tobytes(), "lower": lower.tobytes(), "of": of.astype(np.int32).tobytes(), "sums": sums.tobytes(),
+        "shard": rows["shard"].iloc[0], "blocks": rows["block"].tolist(), "sizes": [int(unpacked([r], np.int32).sum()) for r in rows["run"]], "at": packed(at.astype(np.int32)),
+        "counts": packed(counts), "lower": packed(lower.astype(np.float32)), "of": packed(of.astype(np.int32)), "sums": packed(sums),
         "seen": [int(seen.sum()), *(int((counts == r).sum()) for r in range(1, SMALL + 2))],
         "spread": spread.tolist(), "spread_contexts": contexts[spread].view(np.int64).tolist(), "spread_sums": sums[spread].tolist(),
     }
@@ -219,8 +230,8 @@ def merge(rows: pd.DataFrame) -> pd.DataFrame:
 
 def answer(shard: pd.Series, kept: np.ndarray, spread: dict[int, list[float]]) -> pd.DataFrame:
     """The counts and chances that a shard gives to each block."""
-    counts, lower = np.frombuffer(shard["counts"], np.int64), np.frombuffer(shard["lower"], np.float64)
-    sums = np.frombuffer(shard["sums"], np.float64).reshape(-1, SMALL + 2).copy()
+    counts, lower = unpacked([shard["counts"]], np.int64), unpacked([shard["lower"]], np.float32)
+    sums = unpacked([shard["sums"]], np.float64).reshape(-1, SMALL + 2).copy()
     for at, context in zip(shard["spread"], shard["spread_contexts"], strict=True):
         sums[at] = spread[context]
     # Where nothing is taken from small counts, one more is counted, so that something is left for new words.
@@ -228,12 +239,12 @@ def answer(shard: pd.Series, kept: np.ndarray, spread: dict[int, list[float]]) -
     whole = sums[:, 0] + untouched
     taken = sums[:, 1:-1] @ ((1 - kept[1:-1]) * np.arange(1, SMALL + 1)) + untouched
     weight = taken / whole / np.maximum(1 - sums[:, -1], 1e-12)
-    of = np.frombuffer(shard["of"], np.int32)
+    of = unpacked([shard["of"]], np.int32)
     chances = np.where(counts > 0, counts * kept[np.minimum(counts, SMALL + 1)] / whole[of], weight[of] * lower)
-    at, ends = np.frombuffer(shard["at"], np.int32), np.cumsum(shard["sizes"])
+    at, ends = unpacked([shard["at"]], np.int32), np.cumsum(shard["sizes"])
     parts = [at[a:b] for a, b in zip([0, *ends], ends, strict=False)]
     return pd.DataFrame(
-        {"block": shard["blocks"], "shard": shard["shard"], "counts": [counts[p].tobytes() for p in parts], "chances": [chances[p].tobytes() for p in parts]}
+        {"block": shard["blocks"], "shard": shard["shard"], "counts": [packed(counts[p]) for p in parts], "chances": [packed(chances[p].astype(np.float32)) for p in parts]}
     )
 
 
@@ -278,8 +289,8 @@ def katz_scores(docs: DataFrame, learn: str, order: int = 2) -> DataFrame:
     ``score``, that of the model.
     """
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    asking = blocks = stored(texts.mapInArrow(cut_blocks, BLOCKS), "katz_blocks")
-    tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0]
+    asking = stored(texts.mapInArrow(cut_blocks, BLOCKS), "katz_blocks")
+    tokens = asking.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0]
     shards = (tokens or 0) // SHARD_TOKENS + 1
     known = learned = 0
     for length in range(1, order + 1):
@@ -306,7 +317,12 @@ def katz_scores(docs: DataFrame, learn: str, order: int = 2) -> DataFrame:
 
         answers = merged.mapInPandas(reply, ANSWERS).groupBy("block")
         answers = answers.agg(F.array_sort(F.collect_list(F.struct("shard", "counts", "chances"))).alias(f"answers{length - 1}"))
-        asking = asking.join(answers, "block")
+        answered = asking.join(answers, "block")
+        if length < order:
+            answered = stored(answered, "katz_blocks")
+            discard(asking)
+            discard(merged)
+        asking = answered
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _records(batches, order):
