@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
+def stored(df: DataFrame, name: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """``df`` written once to the shared work folder, with the given Spark settings, and read back.
 
     Later jobs reread files instead of recomputing, whichever executors are
     lost, and Spark knows the table's true size when it plans a join.
@@ -33,12 +34,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "llm", name)
     # Nothing reads this job's shuffle files again once the table is written.
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     _written[path.rsplit("/", 1)[-1]] = path
     return spark.read.schema(df.schema).parquet(path)
 

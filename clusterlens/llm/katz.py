@@ -34,6 +34,8 @@ SHARD_TOKENS = 1 << 21
 WIDE = 1e-3
 #: Counts up to this are discounted.
 SMALL = 5
+#: Spark hands a task's rows to Python in batches; with blocks as rows, few fit the memory.
+FEW_BLOCKS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
 #: Codes of the signs after and before each text.
 END, START = 0, 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +49,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    return zstandard.compress(values.tobytes(), 3)
 
 
 def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
@@ -113,12 +115,12 @@ class Level:
 
 @dataclass(frozen=True)
 class Question:
-    """What a block asks about n-grams: one entry for each, by shard and context."""
+    """What a block asks about n-grams: one entry for each, by shard and context; ``word`` is a hash of the last word."""
 
     shard: np.ndarray
     context: np.ndarray
     wide: np.ndarray
-    key: np.ndarray
+    word: np.ndarray
     count: np.ndarray
     lower: np.ndarray
 
@@ -133,7 +135,7 @@ class Question:
             return [packed(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
         by_run = {"context": self.context[starts], "wide": self.wide[starts], "run": runs}
-        by_key = {"key": self.key, "count": self.count.astype(np.int32), "lower": self.lower.astype(np.float32)}
+        by_key = {"word": self.word, "count": self.count.astype(np.int32), "lower": self.lower.astype(np.float32)}
         return pd.DataFrame(
             {"shard": shards, "block": block, **{k: parts(v, run_ends) for k, v in by_run.items()}, **{k: parts(v, ends) for k, v in by_key.items()}}
         )
@@ -148,7 +150,7 @@ def follow(row: dict, order: int, shards: int, learned: int) -> tuple[list[Level
     while len(levels) < order:
         if not levels:
             at, hashes, start = codes, words, START
-            asked = np.delete(np.arange(len(words)), START)
+            asked = last_words = np.delete(np.arange(len(words)), START)
             context, wide, lower = np.zeros(len(asked), np.uint64), np.ones(len(asked), bool), np.ones(len(asked))
         else:
             # All texts start in the same context, whatever its length.
@@ -156,15 +158,16 @@ def follow(row: dict, order: int, shards: int, learned: int) -> tuple[list[Level
             pairs = np.where(inner, np.append(0, last.at[:-1]).astype(np.int64) * len(words) + codes, -1)
             _, first, at = np.unique(pairs, return_index=True, return_inverse=True)
             asked, ends = np.arange(1, len(first)), first[1:]
+            last_words = codes[ends]
             before = last.at[ends - 1]
             context, wide, lower = last.hashes[before], last.counts[before] > WIDE * learned, last.chances[last.at[ends]]
-            hashes = np.append(words[START], mixed(context * np.uint64(3) + words[codes[ends]]))
+            hashes = np.append(words[START], mixed(context * np.uint64(3) + words[last_words]))
         shard = (mixed(np.where(wide, hashes[asked], context)) % np.uint64(shards)).astype(np.int64)
         queue = np.lexsort((context, shard))
         asked = asked[queue]
         if len(levels) == len(row["answers"]):
             count = np.bincount(at[learn], minlength=len(hashes))[asked]
-            return levels, Question(shard[queue], context[queue], wide[queue], hashes[asked], count, lower[queue])
+            return levels, Question(shard[queue], context[queue], wide[queue], words[last_words[queue]], count, lower[queue])
         answers = row["answers"][len(levels)]
         level = Level(at, hashes, np.zeros(len(hashes), np.int64), np.ones(len(hashes)))
         level.counts[asked] = unpacked((a["counts"] for a in answers), np.int64)
@@ -200,12 +203,15 @@ def left_over(total: np.ndarray, small: np.ndarray, lower: np.ndarray, kept: np.
 
 def merge(rows: pd.DataFrame) -> pd.DataFrame:
     """A shard of the table of n-grams, and which of them each block has asked for."""
-
-    keys, first, at = np.unique(unpacked(rows["key"], np.uint64), return_index=True, return_inverse=True)
     run = unpacked(rows["run"], np.int32)
-    context, wide = np.repeat(unpacked(rows["context"], np.uint64), run)[first], np.repeat(unpacked(rows["wide"], bool), run)[first]
-    counts = np.bincount(at, unpacked(rows["count"], np.int32), len(keys)).astype(np.int64)
-    contexts, of = np.unique(context, return_inverse=True)
+    context, word = np.repeat(unpacked(rows["context"], np.uint64), run), unpacked(rows["word"], np.uint64)
+    order = np.lexsort((word, context))
+    new_context = np.append(True, np.diff(context[order]) != 0)
+    new = new_context | np.append(True, np.diff(word[order]) != 0)
+    first, at = order[new], np.empty(len(order), np.int32)
+    at[order] = np.cumsum(new) - 1
+    contexts, of = context[order[new_context]], np.cumsum(new_context[new]) - 1
+    counts = np.bincount(at, unpacked(rows["count"], np.int32)).astype(np.int64)
     lower, seen = unpacked(rows["lower"], np.float32)[first].astype(np.float64), counts > 0
     if not contexts.any():
         # What comes before all words is one unknown word: it has what no known one takes.
@@ -218,10 +224,12 @@ def merge(rows: pd.DataFrame) -> pd.DataFrame:
         ],
         axis=1,
     )
-    spread = np.unique(of[wide])
+    spread = np.unique(of[np.repeat(unpacked(rows["wide"], bool), run)[first]])
     found = {
-        "shard": rows["shard"].iloc[0], "blocks": rows["block"].tolist(), "sizes": [int(unpacked([r], np.int32).sum()) for r in rows["run"]], "at": packed(at.astype(np.int32)),
-        "counts": packed(counts), "lower": packed(lower.astype(np.float32)), "of": packed(of.astype(np.int32)), "sums": packed(sums),
+        "shard": rows["shard"].iloc[0], "blocks": rows["block"].tolist(), "sizes": [int(unpacked([r], np.int32).sum()) for r in rows["run"]],
+        # Blocks ask in the order of contexts, so the steps from one n-gram to the next are small.
+        "steps": packed(np.diff(at, prepend=np.int32(0))), "widths": packed(np.bincount(of).astype(np.int32)),
+        "counts": packed(counts), "lower": packed(lower.astype(np.float32)), "sums": packed(sums),
         "seen": [int(seen.sum()), *(int((counts == r).sum()) for r in range(1, SMALL + 2))],
         "spread": spread.tolist(), "spread_contexts": contexts[spread].view(np.int64).tolist(), "spread_sums": sums[spread].tolist(),
     }
@@ -239,9 +247,9 @@ def answer(shard: pd.Series, kept: np.ndarray, spread: dict[int, list[float]]) -
     whole = sums[:, 0] + untouched
     taken = sums[:, 1:-1] @ ((1 - kept[1:-1]) * np.arange(1, SMALL + 1)) + untouched
     weight = taken / whole / np.maximum(1 - sums[:, -1], 1e-12)
-    of = unpacked([shard["of"]], np.int32)
+    of = np.repeat(np.arange(len(sums)), unpacked([shard["widths"]], np.int32))
     chances = np.where(counts > 0, counts * kept[np.minimum(counts, SMALL + 1)] / whole[of], weight[of] * lower)
-    at, ends = unpacked([shard["at"]], np.int32), np.cumsum(shard["sizes"])
+    at, ends = np.cumsum(unpacked([shard["steps"]], np.int32)), np.cumsum(shard["sizes"])
     parts = [at[a:b] for a, b in zip([0, *ends], ends, strict=False)]
     return pd.DataFrame(
         {"block": shard["blocks"], "shard": shard["shard"], "counts": [packed(counts[p]) for p in parts], "chances": [packed(chances[p].astype(np.float32)) for p in parts]}
@@ -261,8 +269,8 @@ def score(row: dict, levels: list[Level], known: int, learned: int) -> pd.DataFr
 
 
 BLOCKS = "block long, doc_ids array<string>, learn array<boolean>, sizes array<long>, codes binary, words binary"
-QUESTIONS = "shard long, block long, context binary, wide binary, run binary, key binary, count binary, lower binary"
-SHARDS = """shard long, blocks array<long>, sizes array<long>, at binary, counts binary, lower binary, of binary, sums binary,
+QUESTIONS = "shard long, block long, context binary, wide binary, run binary, word binary, count binary, lower binary"
+SHARDS = """shard long, blocks array<long>, sizes array<long>, steps binary, widths binary, counts binary, lower binary, sums binary,
     seen array<long>, spread array<long>, spread_contexts array<long>, spread_sums array<array<double>>"""
 ANSWERS = "block long, shard long, counts binary, chances binary"
 SCORES = "doc_id string, n_tokens long, n_known long, base_score double, score double"
@@ -300,7 +308,7 @@ def katz_scores(docs: DataFrame, learn: str, order: int = 2) -> DataFrame:
                 _, asked = follow(row, order, shards, learned)
                 yield asked.messages(row["block"])
 
-        merged = stored(asking.mapInPandas(ask, QUESTIONS).groupBy("shard").applyInPandas(merge, SHARDS), "katz_shards")
+        merged = stored(asking.mapInPandas(ask, QUESTIONS).groupBy("shard").applyInPandas(merge, SHARDS), "katz_shards", FEW_BLOCKS)
         seen = merged.agg(*(F.sum(F.get("seen", F.lit(k))) for k in range(SMALL + 2))).first()
         # At most one context for each WIDE-th part of the tokens.
         pairs = merged.select(F.explode(F.arrays_zip("spread_contexts", "spread_sums")).alias("s")).select("s.*")
@@ -317,16 +325,17 @@ def katz_scores(docs: DataFrame, learn: str, order: int = 2) -> DataFrame:
 
         answers = merged.mapInPandas(reply, ANSWERS).groupBy("block")
         answers = answers.agg(F.array_sort(F.collect_list(F.struct("shard", "counts", "chances"))).alias(f"answers{length - 1}"))
-        answered = asking.join(answers, "block")
+        asked, asking = asking, asking.join(answers, "block")
         if length < order:
-            answered = stored(answered, "katz_blocks")
-            discard(asking)
+            asking = stored(asking, "katz_blocks")
+            discard(asked)
             discard(merged)
-        asking = answered
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _records(batches, order):
             yield score(row, follow(row, order, shards, learned)[0], known, learned)
 
-    found = asking.mapInPandas(finish, SCORES)
+    found = stored(asking.mapInPandas(finish, SCORES), "katz_scores", FEW_BLOCKS)
+    discard(asked)
+    discard(merged)
     return found.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
