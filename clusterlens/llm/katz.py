@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from clusterlens.llm.common import discard, stored
 
 #: Bytes of text after which a block ends.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 6 << 20
 #: Tokens of the corpus for each shard.
 SHARD_TOKENS = 1 << 21
 #: Contexts with a larger part of all learned tokens than this are spread over the shards.
 WIDE = 1e-3
 #: Counts up to this are discounted.
 SMALL = 5
+#: Bytes of a word's hash that tell the words after one context apart.
+WORD_BYTES = 6
 #: Spark hands a task's rows to Python in batches; with blocks as rows, few fit the memory.
 FEW_BLOCKS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
 #: Codes of the signs after and before each text.
@@ -135,7 +137,7 @@ class Question:
             return [packed(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
         by_run = {"context": self.context[starts], "wide": self.wide[starts], "run": runs}
-        by_key = {"word": self.word, "count": self.count.astype(np.int32), "lower": self.lower.astype(np.float32)}
+        by_key = {"word": self.word.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES], "count": self.count.astype(np.int32), "lower": self.lower.astype(np.float32)}
         return pd.DataFrame(
             {"shard": shards, "block": block, **{k: parts(v, run_ends) for k, v in by_run.items()}, **{k: parts(v, ends) for k, v in by_key.items()}}
         )
@@ -155,8 +157,10 @@ def follow(row: dict, order: int, shards: int, learned: int) -> tuple[list[Level
         else:
             # All texts start in the same context, whatever its length.
             last, start = levels[-1], 0
-            pairs = np.where(inner, np.append(0, last.at[:-1]).astype(np.int64) * len(words) + codes, -1)
-            _, first, at = np.unique(pairs, return_index=True, return_inverse=True)
+            _, first, at = np.unique(
+                np.where(inner, np.append(0, last.at[:-1]).astype(np.int64) * len(words) + codes, -1), return_index=True, return_inverse=True
+            )
+            at = at.astype(np.int32)
             asked, ends = np.arange(1, len(first)), first[1:]
             last_words = codes[ends]
             before = last.at[ends - 1]
@@ -204,7 +208,9 @@ def left_over(total: np.ndarray, small: np.ndarray, lower: np.ndarray, kept: np.
 def merge(rows: pd.DataFrame) -> pd.DataFrame:
     """A shard of the table of n-grams, and which of them each block has asked for."""
     run = unpacked(rows["run"], np.int32)
-    context, word = np.repeat(unpacked(rows["context"], np.uint64), run), unpacked(rows["word"], np.uint64)
+    context, word = np.repeat(unpacked(rows["context"], np.uint64), run), np.zeros((run.sum(), 8), np.uint8)
+    word[:, :WORD_BYTES] = unpacked(rows["word"], np.uint8).reshape(-1, WORD_BYTES)
+    word = word.view(np.uint64).ravel()
     order = np.lexsort((word, context))
     new_context = np.append(True, np.diff(context[order]) != 0)
     new = new_context | np.append(True, np.diff(word[order]) != 0)
