@@ -148,7 +148,7 @@ def kneser_ney(counts: DataFrame, order: int, modified: bool) -> DataFrame:
     for k in range(1, order + 1):
         off = F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3"))
         grams = (
-            levels[k].join(discounts(levels[k], modified), "model")
+            levels[k].join(F.broadcast(discounts(levels[k], modified)), "model")
             .select("model", "gram", "n", off.alias("off"))
             .withColumn("context", F.substring("gram", 1, k - 1))
             .withColumn("suffix", F.substring("gram", 2, k - 1))
