@@ -41,12 +41,16 @@ SYMPTOM_RULES = [
 
 def error_code(message: Column, dictionary: Sequence[tuple] = ERROR_DICTIONARY) -> Column:
     """Code of the first dictionary phrase found in ``message``, else UNKNOWN."""
-    text = norm_space_lower(message)
-    out = F.lit(UNKNOWN_CODE)
-    for entry in reversed(dictionary):
-        code, phrase = entry[0], entry[1]
-        out = F.when(text.contains(" ".join(phrase.lower().split())), F.lit(code)).otherwise(out)
-    return out
+
+    def first_found(text: Column) -> Column:
+        out = F.lit(UNKNOWN_CODE)
+        for entry in reversed(dictionary):
+            code, phrase = entry[0], entry[1]
+            out = F.when(text.contains(" ".join(phrase.lower().split())), F.lit(code)).otherwise(out)
+        return out
+
+    # A lambda's argument is computed once; written out, each phrase would normalise the message anew.
+    return F.get(F.transform(F.array(norm_space_lower(message)), first_found), F.lit(0))
 
 
 def _lookup(code: Column, field: int, dictionary: Sequence[tuple]) -> Column:

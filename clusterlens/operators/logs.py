@@ -46,7 +46,8 @@ def distinct_events(service_logs: DataFrame, columns: Sequence[str | Column] | N
     cols = [c for c in (columns or EVENT_COLUMNS) if isinstance(c, Column) or (c != "event_id" and c in service_logs.columns)]
     flag = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     event = F.when(flag, F.struct(*cols, F.lit(True).alias("_counts")))
-    first = service_logs.groupBy("event_id").agg(F.min_by(event, "ingested_at").alias("_e"))
+    rows = service_logs.select("event_id", "ingested_at", event.alias("_e"))
+    first = rows.groupBy("event_id").agg(F.min_by("_e", "ingested_at").alias("_e"))
     return first.where("_e._counts").select("event_id", "_e.*").drop("_counts")
 
 
@@ -98,14 +99,20 @@ def top_problems(classified: DataFrame, by: str = "component", k: int = 50, coun
 
 
 def root_cause_tree(classified: DataFrame) -> DataFrame:
-    """Error counts at every node of category > code > component, with share of all errors."""
-    agg = classified.rollup("category", "error_code", "component").agg(
-        F.count("*").alias("errors"), F.grouping_id().alias("gid")
-    )
+    """Error counts at every node of category > code > component, with share of all errors.
+
+    Without errors there is only the total, 0, with no share.
+    """
+    labels = ["category", "error_code", "component"]
+    leaves = classified.groupBy(*labels).agg(F.count("*").alias("n"))
+    # A row that counts nothing brings out the total of an empty table.
+    nothing = classified.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(c) for c in labels), F.lit(0).cast("bigint").alias("n"))
+    agg = leaves.unionByName(nothing).rollup(*labels).agg(F.sum("n").alias("errors"), F.grouping_id().alias("gid"))
+    agg = agg.where((F.col("errors") > 0) | (F.col("gid") == 7))
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
     total = F.sum(F.when(F.col("gid") == 7, F.col("errors"))).over(Window.partitionBy())
     return agg.select(
-        level.alias("node_level"), "category", "error_code", "component", "errors", (F.col("errors") / total).alias("share")
+        level.alias("node_level"), "category", "error_code", "component", "errors", F.try_divide("errors", total).alias("share")
     )
 
 
@@ -146,22 +153,24 @@ def search_logs(service_logs: DataFrame, include: str, before: int = 2, after: i
     Events are ranked per (host, component) by (ts, event_id) in time chunks, so
     a busy host never sits in one task. Matches expand to the positions of their
     context rows, which are then picked with an equi-join on (key, position).
+    Until then only a flag stands for each message; messages are fetched for
+    the rows of the result.
     """
     keys = list(keys)
-    ev = distinct_events(service_logs, ["event_id", *keys, "ts", "message"])
     hit = F.lower("message").contains(include.lower())
     if exclude:
         hit = hit & ~F.lower("message").contains(exclude.lower())
-    ev = ev.withColumn("is_match", hit)
+    ev = distinct_events(service_logs, [*keys, "ts", "ingested_at", hit.alias("is_match")])
     positioned = with_positions(ev, keys, ["ts", "event_id"])
     targets = (
         positioned.where("is_match")
         .select(*keys, F.explode(F.sequence(F.col("_pos") - before, F.col("_pos") + after)).alias("_pos"))
         .distinct()
     )
-    return positioned.join(targets, [*keys, "_pos"], "left_semi").select(
-        "event_id", "host", "component", "ts", "is_match", "message"
-    )
+    found = positioned.join(targets, [*keys, "_pos"], "left_semi").select("event_id", *keys, "ts", "ingested_at", "is_match")
+    # Exact copies of an event have the same delivery time too.
+    messages = service_logs.select("event_id", "ingested_at", "message").join(found, ["event_id", "ingested_at"])
+    return messages.dropDuplicates(["event_id"]).select("event_id", *keys, "ts", "is_match", "message")
 
 
 def message_template(message: Column) -> Column:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.functions.time import ts_lit, utc_day
+from clusterlens.functions.time import ts_lit, utc_day, utc_hour
 from clusterlens.operators import audits, diagnostics, fleet, logs
 from clusterlens.sources.logfiles import read_log_files
 
@@ -235,79 +235,31 @@ def committed_versions(spark: SparkSession, root: str) -> dict[str, str]:
     return found
 
 
-# --------------------------------------------------------------------------- event table upserts
+# --------------------------------------------------------------------------- event table
 
-MERGED_COLUMNS = ["event_id", "ts", "host", "component", "level", "principal", "kvno", "flow_id", "message"]
+EVENT_TABLE = """event_id bigint, ts timestamp, host string, component string, level string, principal string, kvno int,
+    flow_id bigint, message string, ingested_at timestamp, hour string"""
 
 
-def _hour_tag(ts_col):
-    return F.date_format(F.timestamp_micros(F.unix_micros(ts_col) - F.pmod(F.unix_micros(ts_col), F.lit(3_600_000_000))), "yyyyMMddHH")
+def append_deliveries(batch: DataFrame, table: str) -> None:
+    """Append a batch of shipped events to the Parquet table at ``table``, partitioned by hour of the event.
 
-
-def event_table_parts(spark: SparkSession, root: str) -> dict[str, str]:
-    """Current folder of every hour partition: the newest committed batch that wrote it."""
-    parts: dict[str, str] = {}
-    for tag, folder in sorted(committed_versions(spark, root).items()):
-        p, fs = _fs(spark, folder)
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("hour="):
-                parts[name[5:]] = status.getPath().toString()
-    return parts
-
-
-def read_event_table(spark: SparkSession, root: str, hours: list[str] | None = None) -> DataFrame | None:
-    """The de-duplicated event table (or only the given hour partitions)."""
-    parts = event_table_parts(spark, root)
-    chosen = [(h, p) for h, p in parts.items() if hours is None or h in hours]
-    if not chosen:
-        return None
-    by_version: dict[str, list[str]] = {}
-    for _, path in chosen:
-        by_version.setdefault(path.rsplit("/", 1)[0], []).append(path)
-    frames = [spark.read.option("basePath", base).parquet(*paths) for base, paths in by_version.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    Copies within the batch are dropped first. A batch that is appended again,
+    whole or after it was stopped half-way, repeats deliveries that
+    :func:`read_event_table` counts once.
+    """
+    hour = F.date_format(utc_hour(F.col("ts")), "yyyy-MM-dd-HH")
+    rows = batch.select(*logs.EVENT_COLUMNS, "ingested_at", hour.alias("hour")).dropDuplicates(["event_id", "ingested_at"])
+    rows.write.mode("append").partitionBy("hour").parquet(table)
 
 
-def merge_event_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, rows_per_file: int = 1_000_000) -> str:
-    """Upsert one delivery batch into the event table under ``root``, keyed by event_id.
+def read_event_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of each event: values of its first delivery, and how many ``deliveries`` there were.
 
-    The table is partitioned by the UTC hour of the event; a batch rewrites only
-    the hours its events fall in: their current rows and the batch are combined
-    per event_id (first delivery's values, smallest ``ingested_at``, the set of
-    distinct delivery instants) and written as a new committed version of those
-    hours. Merging a batch id that is already committed is skipped; merging the
-    same rows again under a new id leaves the table unchanged. Each hour is
-    written by as many tasks as its rows need at ``rows_per_file`` each.
+    A filter on ``hour`` reads only that partition; all copies of an event share it.
     """
-    tag = f"{batch_id:09d}"
-    if tag in committed_versions(spark, root):
-        return tag
-    staged = batch.select(*MERGED_COLUMNS, F.col("ingested_at").alias("first_ingested_at"),
-                          F.array("ingested_at").alias("ingested_set"))
-    tag_of = _hour_tag(F.col("ts")).alias("h")
-    rows = {r["h"]: r["count"] for r in staged.groupBy(tag_of).count().collect()}
-    current = read_event_table(spark, root, list(rows))
-    if current is not None:
-        for r in current.groupBy(tag_of).count().collect():
-            rows[r["h"]] += r["count"]
-        staged = staged.unionByName(current.select(*MERGED_COLUMNS, "first_ingested_at", "ingested_set"))
-    first = F.min_by(F.struct(*[c for c in MERGED_COLUMNS if c != "event_id"]), F.col("first_ingested_at"))
-    merged = staged.groupBy("event_id").agg(
-        first.alias("_e"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ingested_set")))).alias("ingested_set"),
-    ).select("event_id", "_e.*", "first_ingested_at", "ingested_set")
-    merged = merged.withColumn("hour", _hour_tag(F.col("ts")))
-    files = F.create_map(*[F.lit(x) for h, n in rows.items() if h is not None for x in (h, -(-n // rows_per_file))])
-    spread = F.pmod(F.xxhash64("event_id"), F.coalesce(files[F.col("hour")], F.lit(1)))
-    merged.repartition("hour", spread).write.partitionBy("hour").parquet(attempt_path(root, tag))
-    return tag
-
-
-def deduplicated_events(table: DataFrame) -> DataFrame:
-    """The event table as one row per event with ``deliveries``."""
-    return table.select(*MERGED_COLUMNS, "first_ingested_at", F.size("ingested_set").cast("int").alias("deliveries"))
+    first = F.min_by(F.struct(*logs.EVENT_COLUMNS[1:]), "ingested_at").alias("first")
+    events = spark.read.schema(EVENT_TABLE).parquet(table).groupBy("hour", "event_id").agg(
+        first, F.min("ingested_at").alias("first_ingested_at"), F.count_distinct("ingested_at").cast("int").alias("deliveries")
+    )
+    return events.select("event_id", "first.*", "first_ingested_at", "deliveries", "hour")

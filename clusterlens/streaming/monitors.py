@@ -44,10 +44,31 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, mode:
     return writer.start()
 
 
-def start_event_dedup(events: DataFrame, sink: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK,
-                      available_now: bool = False) -> StreamingQuery:
-    """Append each event once (first arrival) to a Parquet table at ``sink``."""
-    return _start(deduplicate(events, watermark), sink, checkpoint, available_now)
+def earliest_copies(events: DataFrame) -> DataFrame:
+    """One row per ``event_id``: the copy with the smallest ``ingested_at``, with all columns."""
+    first = F.min_by(F.struct("*"), "ingested_at").alias("first")
+    return events.groupBy(F.col("event_id").alias("id")).agg(first).select("first.*")
+
+
+def start_event_dedup(events: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append shipped events to the Parquet table at ``sink``, each batch without repeated ids.
+
+    Copies may also arrive in different batches, in any order and however late.
+    No state is kept for them: :func:`read_deduplicated` returns the earliest
+    copy, so a batch that is repeated after a stop adds nothing either.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earliest_copies(batch).write.mode("append").parquet(sink)
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
+    """The events that :func:`start_event_dedup` wrote, each once."""
+    return earliest_copies(spark.read.parquet(sink))
 
 
 def start_failure_rates(events: DataFrame, sink: str, checkpoint: str, by: str = "component", window: str = "1 hour",
