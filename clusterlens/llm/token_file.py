@@ -14,10 +14,12 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ CHUNK = 128
 #: Characters after which a block ends.
 BLOCK_CHARS = 1 << 20
 #: Pieces of text whose ids a worker remembers.
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 20
 #: Pieces that are encoded as one text.
 JOINED_PIECES = 1 << 10
 LONG_BLANK = re.compile(r"\s\s(?:\s|\Z)")
@@ -100,18 +102,34 @@ class PieceEncoder:
 
     Byte-level pre-tokenizers cut before the last blank of a run, so a text's
     ids are those of its pieces, each with the blank or line end before it.
-    Texts with three blanks in a row, or two at the end, are encoded whole.
+    Texts with three blanks in a row, or two at the end, are encoded whole; so
+    are those that spell one of the tokenizer's added tokens, which are cut out
+    before any blank is looked at.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self._forget()
-
-    def _forget(self) -> None:
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.met = np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Drop the pieces not met since the last time; all, if that makes little room."""
+        if self.met.sum() > CACHED_PIECES // 2:
+            self.met[:] = False
+        kept = np.flatnonzero(self.met)
+        self.known = dict(zip(compress(self.known, self.met), range(len(kept)), strict=True))
+        self.ids, self.ends = self._gather(kept)
+        self.met = np.zeros(len(kept), bool)
+
+    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces at the given places, one after another, and where each one's end."""
+        sizes = self.ends[at + 1] - self.ends[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -133,25 +151,30 @@ class PieceEncoder:
         self.ids = np.concatenate([self.ids, np.delete(found, begins[added]), *encoded])
         sizes = np.append(np.diff(np.append(begins, len(found))) - added, [len(x) for x in encoded]).astype(np.int64)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.met = np.concatenate([self.met, np.zeros(len(sizes), bool)])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [i for i, t in enumerate(texts) if LONG_BLANK.search(t)]
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        whole = [i for i, t in enumerate(texts) if LONG_BLANK.search(t) or any(token in t for token in self.added)]
+        split = list(texts)
         for i in whole:
-            split[i] = [""]
-        heads = self._encode([p[0] for p in split])
-        pieces = [p for parts in split for p in parts[1:]]
+            split[i] = ""
+        lists = pc.split_pattern(pc.replace_substring(pa.array(split, pa.string()), "\n", " \n"), " ")
+        counts, pieces = lists.value_lengths().to_numpy(), lists.flatten()
+        firsts = np.cumsum(counts) - counts
+        # What stands before the first blank has none of its own.
+        heads = self._encode(pieces.take(pa.array(firsts)).to_pylist())
+        coded = pieces.filter(pa.array(np.bincount(firsts, minlength=len(pieces)) == 0)).dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
             self._forget()
-        at = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        at = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
         unknown = np.flatnonzero(at < 0)
-        new = [pieces[i] for i in unknown]
+        new = [different[i] for i in unknown]
         self._learn(new)
         at[unknown] = [self.known[p] for p in new]
-        sizes = self.ends[at + 1] - self.ends[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        cuts = ends[np.cumsum([0, *(len(p) - 1 for p in split)])]
+        self.met[at] = True
+        flat, ends = self._gather(at[coded.indices.to_numpy()])
+        cuts = ends[np.cumsum([0, *(counts - 1)])]
         found = [np.concatenate([h, flat[a:b]]) for h, a, b in zip(heads, cuts, cuts[1:], strict=False)]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
             found[i] = ids

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from clusterlens.llm import token_file
 from clusterlens.llm.decontaminate import find_leaks, without_leaks
 from clusterlens.llm.mixing import mix_sources, mixing_plan, source_targets
 from clusterlens.llm.token_file import pack, read_tokens, token_index, unpack, write_tokens
@@ -109,6 +110,22 @@ def test_token_file_holds_what_the_tokenizer_gives(spark, documents, tmp_path):
     assert index == [(d, s, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for d, s, ids in want]
 
 
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    monkeypatch.setattr(token_file, "CACHED_PIECES", 60)
+    encoder, rng = token_file.PieceEncoder(path), random.Random(8)
+    added = [t.content for t in encoder.tokenizer.get_added_tokens_decoder().values()]
+    parts = [*added, *(t[:-1] for t in added), " ", "\n", "\t", "\xa0", "a", "Word", "don't", "12", "é", "中", ",", "\u2028"]
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(50)]
+        texts += [" ".join(f"w{rng.randrange(90)}" for _ in range(9)) for _ in range(5)]
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder(texts)] == want
+
+
 def test_leaks_are_found_in_any_order(spark, documents):
     item = [f"w{i}" for i in range(30)]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
