@@ -502,15 +502,15 @@ CLASSIC_LAYOUT = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) (\S+) \[([^\
 ISO_LAYOUT = r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z (\S+) ([^\s:]+): (.*)\z"
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Parse raw ``(host, path, line_no, line)`` rows by the fleet layouts.
+def parse_log_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse raw ``(host, path, line_no, line)`` rows by the fleet layouts; columns in ``keep`` stay.
 
     Lines that match neither layout (stack frames, blanks, junk) stay with
     ``parsed = false`` and NULL fields; one trailing carriage return is dropped.
     Times are read as UTC whatever the session time zone is.
     """
     line = F.regexp_replace("line", r"\r\z", "")
-    staged = lines.select("host", "path", "line_no", line.alias("l"))
+    staged = lines.select("host", "path", "line_no", line.alias("l"), *keep)
     classic = F.col("l").rlike(CLASSIC_LAYOUT)
     iso = F.col("l").rlike(ISO_LAYOUT)
 
@@ -534,6 +534,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         F.when(parsed, F.upper(field(2))).alias("level"),
         F.when(parsed, field(3)).alias("component"),
         F.when(parsed, field(4)).alias("message"),
+        *keep,
     )
 
 
