@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def norm_space_lower(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"\s+", " "))
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all else as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def norm_name(name: Column) -> Column:
     """Host or realm name compared without case and without one trailing dot."""
     return F.regexp_replace(F.lower(name), r"\.$", "")

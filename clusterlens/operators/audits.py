@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.functions.text import norm_name
 from clusterlens.functions.time import seconds_between, ts_lit
+from clusterlens.operators.sequences import as_of
 
 PRIMARY_KDC = "kdc01"
 
@@ -343,21 +344,28 @@ def old_key_uses(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMAR
             F.coalesce(F.upper(F.trim("level")).isin("ERROR", "FATAL"), F.lit(False)).alias("is_error"),
         )
     )
-    hits = changes.join(ev, "principal").where(
-        (F.col("used_kvno") < F.col("kvno"))
-        & (F.col("ts") >= F.col("changed_at"))
-        & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
-    )
-    return changes, hits
+    found = as_of(ev, current_changes(changes), ["principal"], "current")
+    hits = found.select("*", F.explode("current").alias("change")).select(*ev.columns, "change.*")
+    return changes, hits.where(F.col("used_kvno") < F.col("kvno"))
+
+
+def current_changes(changes: DataFrame) -> DataFrame:
+    """For each instant at which a principal's keys change, the changes that are ``current`` from then on.
+
+    ``changes`` are valid from ``changed_at`` up to ``valid_to``. It is one change
+    as a rule, more or none where a higher key version was recorded earlier.
+    """
+    instants = changes.select("principal", F.explode(F.array("changed_at", "valid_to")).alias("ts")).where("ts is not null").distinct()
+    change = F.when((F.col("changed_at") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))), F.struct("kvno", "changed_at"))
+    return instants.join(changes, "principal").groupBy("principal", "ts").agg(F.collect_list(change).alias("current"))
 
 
 def key_rotation_impact(principal_keys: DataFrame, events: DataFrame, kdc: str = PRIMARY_KDC) -> DataFrame:
     """Per key change on the primary KDC, events that still used an older KVNO.
 
     A change is current from its own instant up to the next higher-kvno change
-    of the principal. The equi-join on principal keeps this a hash join; the
-    validity range is a post-join filter, and ranges of one principal never
-    overlap, so each event matches at most one change.
+    of the principal. Each event looks up what was current at its time, so a
+    busy principal's events aren't paired with its changes.
     """
     changes, hits = old_key_uses(principal_keys, events, kdc)
     counts = hits.groupBy("principal", "kvno", "changed_at").agg(

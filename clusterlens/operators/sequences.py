@@ -56,3 +56,30 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
 def carry_prior(summary: DataFrame, keys: Sequence[str], value: Column, func=F.max) -> Column:
     """``func`` of ``value`` over all earlier chunks of the same key (NULL for the first)."""
     return func(value).over(summary_window(keys).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], value: str, ts: str = "ts",
+          chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``rows`` with the ``value`` that held at their time: that of the latest row of ``states`` with the same keys, not after ``ts``.
+
+    Rows and states are ordered together, chunk by chunk, and the last state of
+    a chunk is carried into those after it. So no row is ever paired with the
+    states of its key, and a busy key is spread over as many tasks as it has
+    chunks. Rows before any state, or without a time, have a null ``value``;
+    ``states`` hold at most one row for each key and time.
+    """
+    names = [f"_key{i}" for i, _ in enumerate(keys)]
+    key = [F.col(k).alias(n) for k, n in zip(keys, names, strict=True)]
+    state = F.struct(F.col(value).alias("value"))
+    both = rows.select(*key, F.col(ts).alias("_at"), F.struct("*").alias("_row")).unionByName(
+        states.select(*key, F.col(ts).alias("_at"), state.alias("_state")), allowMissingColumns=True
+    ).withColumn("_chunk", time_bucket(F.col("_at"), chunk_seconds))
+    # A state holds from its own instant, so it comes before rows of the same time.
+    so_far = Window.partitionBy(*names, "_chunk").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far)).where(F.col("_row").isNotNull())
+    ends = both.groupBy(*names, "_chunk").agg(F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("_at"))).alias("_end"))
+    ends = ends.withColumn("_prior", carry_prior(ends, names, F.col("_end"), lambda c: F.last(c, ignorenulls=True))).drop("_end")
+    timed = within.where("_chunk is not null").join(ends, [*names, "_chunk"], "left")
+    timeless = within.where("_chunk is null").withColumn("_prior", F.col("_state"))
+    found = timed.unionByName(timeless).select("_row.*", F.coalesce("_state", "_prior").alias("_state"))
+    return found.withColumn(value, F.col("_state.value")).drop("_state")
