@@ -25,7 +25,9 @@ from clusterlens.functions.errors import (
 )
 from clusterlens.functions.text import first_word, is_error_level
 from clusterlens.functions.time import seconds_between, utc_day, utc_hour, utc_minute
+from clusterlens.operators.selection import exact_percentiles
 from clusterlens.operators.sequences import with_positions
+from clusterlens.session import written
 
 EVENT_COLUMNS = ["event_id", "ts", "host", "component", "level", "principal", "kvno", "flow_id", "message"]
 
@@ -259,16 +261,15 @@ def late_arrival_profile(service_logs: DataFrame) -> DataFrame:
         F.count_distinct("ingested_at").alias("copies"),
     )
     delay = seconds_between(F.col("ts"), F.col("first_in"))
-    staged = per_event.select("component", delay.alias("d"), "copies")
-    return staged.groupBy("component").agg(
+    staged = written(per_event.select("component", delay.alias("d"), "copies"), "delivery_delays")
+    counts = staged.groupBy("component").agg(
         F.count("*").alias("events"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").alias("p50_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY d)").alias("p95_s"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY d)").alias("p99_s"),
         F.max("d").alias("max_delay_s"),
         F.count_if(F.col("d") > 3600).alias("over_1h"),
         F.count_if(F.col("copies") > 1).alias("redelivered"),
     )
+    delays = exact_percentiles(staged, "component", "d", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}, interpolate=False)
+    return counts.join(delays, "component").select("component", "events", "p50_s", "p95_s", "p99_s", "max_delay_s", "over_1h", "redelivered")
 
 
 def kdc_request_rate(service_logs: DataFrame, component: str = "kdc") -> DataFrame:
@@ -472,12 +473,10 @@ def auth_flow_latency(service_logs: DataFrame) -> DataFrame:
     """Daily latency from AS_REQ to AP_REP of completed exchanges: count, median, p95, max."""
     done = flow_step_times(service_logs).where(F.col("reached") == 6)
     lat = done.select(utc_day(F.col("t1")).alias("day"), seconds_between(F.col("t1"), F.col("t6")).alias("latency_s"))
-    return lat.groupBy("day").agg(
-        F.count("*").alias("flows"),
-        F.percentile("latency_s", 0.5).alias("median_s"),
-        F.percentile("latency_s", 0.95).alias("p95_s"),
-        F.max("latency_s").alias("max_s"),
-    )
+    lat = written(lat, "flow_latencies")
+    days = lat.groupBy("day").agg(F.count("*").alias("flows"), F.max("latency_s").alias("max_s"))
+    found = days.join(exact_percentiles(lat, "day", "latency_s", {"median_s": 0.5, "p95_s": 0.95}), "day")
+    return found.select("day", "flows", "median_s", "p95_s", "max_s")
 
 
 def realm_auth_failures(classified_with_message: DataFrame, trust: DataFrame) -> DataFrame:

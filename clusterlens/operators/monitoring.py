@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from clusterlens.functions.text import is_error_level
 from clusterlens.functions.time import seconds_between, ts_lit, utc_day, utc_hour
 from clusterlens.operators.logs import distinct_events, error_events
+from clusterlens.operators.selection import exact_percentiles
 from clusterlens.operators.sequences import DEFAULT_CHUNK_SECONDS, chunk_window, summary_window, time_bucket
+from clusterlens.session import written
 
 _BEFORE = Window.unboundedPreceding
 
@@ -201,12 +203,9 @@ def stage_durations(incident_events: DataFrame) -> DataFrame:
             for i, (a, b) in enumerate(zip(STAGES, STAGES[1:]))
         ]
     )
-    durations = times.select(F.inline(pairs)).where(F.col("d").isNotNull())
-    agg = durations.groupBy("from_stage").agg(
-        F.count("*").alias("incidents"),
-        F.percentile("d", 0.5).alias("median_s"),
-        F.percentile("d", 0.95).alias("p95_s"),
-    )
+    durations = written(times.select(F.inline(pairs)).where(F.col("d").isNotNull()), "stage_durations")
+    agg = durations.groupBy("from_stage").agg(F.count("*").alias("incidents"))
+    agg = agg.join(exact_percentiles(durations, "from_stage", "d", {"median_s": 0.5, "p95_s": 0.95}), "from_stage")
     spark = incident_events.sparkSession
     frame = spark.createDataFrame(list(zip(STAGES, STAGES[1:])), "from_stage string, to_stage string")
     return frame.join(agg, "from_stage", "left").select(

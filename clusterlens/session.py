@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every clusterlens session should carry. Times are reported in UTC,
 #: adaptive execution coalesces small shuffles and splits skewed join
@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "clusterlens", *parts, uuid.uuid4().hex])
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    It isn't computed again, whichever executors are lost, and Spark knows its size when it plans joins.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
