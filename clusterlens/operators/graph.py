@@ -19,7 +19,8 @@ from clusterlens.functions.text import norm_name
 from clusterlens.session import checkpoint_root
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` with its lineage cut by a reliable checkpoint."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -33,7 +34,7 @@ def shortest_hops(edges: DataFrame, max_hops: int, scope: Sequence[str] = ()) ->
     """
     scope = list(scope)
     e = edges.select(*scope, "src", "dst").distinct()
-    e = _cut(e)
+    e = cut(e)
     visited = e.withColumn("hops", F.lit(1))
     frontier = e.select(*scope, "src", "dst")
     for hop in range(2, max_hops + 1):
@@ -45,11 +46,11 @@ def shortest_hops(edges: DataFrame, max_hops: int, scope: Sequence[str] = ()) ->
             .distinct()
             .join(visited.select(*scope, "src", "dst"), [*scope, "src", "dst"], "left_anti")
         )
-        new = _cut(new)
+        new = cut(new)
         if new.isEmpty():
             break
         # A pair whose dst equals src closes a cycle; it is recorded but not expanded further.
-        visited = _cut(visited.unionByName(new.withColumn("hops", F.lit(hop))))
+        visited = cut(visited.unionByName(new.withColumn("hops", F.lit(hop))))
         frontier = new.where(F.col("src") != F.col("dst"))
     return visited
 
@@ -61,7 +62,7 @@ def reachability(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     path, bounded by the number of nodes in a scope.
     """
     scope = list(scope)
-    e = _cut(edges.select(*scope, "src", "dst").distinct())
+    e = cut(edges.select(*scope, "src", "dst").distinct())
     visited = e
     frontier = e
     while True:
@@ -73,10 +74,10 @@ def reachability(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             .distinct()
             .join(visited, [*scope, "src", "dst"], "left_anti")
         )
-        new = _cut(new)
+        new = cut(new)
         if new.isEmpty():
             return visited
-        visited = _cut(visited.unionByName(new))
+        visited = cut(visited.unionByName(new))
         frontier = new
 
 
@@ -93,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     named by its smallest node. Edges with a null end are ignored.
     """
     ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    links = first_links = _cut(ends.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    links = first_links = cut(ends.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a")).where(F.col("a") != F.col("b"))
@@ -101,7 +102,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         up = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = _cut(down.union(least.select("a", F.col("m").alias("b"))).distinct())
+        stars = cut(down.union(least.select("a", F.col("m").alias("b"))).distinct())
         # Equal sums over the edges' hashes: nothing has changed since the last round.
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
