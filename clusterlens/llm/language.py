@@ -10,12 +10,15 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterlens.llm.common import stored
 from clusterlens.llm.ngrams import fit_models
 
 ORDER = 4
+#: Characters of the pieces in which training text is drawn.
+PIECE_CHARS = 2000
 
 
 @lru_cache(maxsize=1)
@@ -35,9 +38,10 @@ def identify_language(
     """The language of every row of ``docs`` (``doc_id``, ``text``).
 
     ``labelled`` (``text``, ``lang``) is what the models learn from; rows
-    without a language are skipped. Of each language, texts drawn by a hash are
-    used, about ``training_chars`` characters in all. Scores come from whole
-    texts only. Other columns of ``docs`` are ignored.
+    without a language are skipped. Of each language, pieces of texts drawn at
+    random are used, about ``training_chars`` characters in all, however long or
+    often copied its texts are. Scores come from whole texts only. Other columns
+    of ``docs`` are ignored.
 
     Returns ``doc_id``; ``lang_pred``, ``und`` for texts that are null or have
     no letter, and for all texts if there was nothing to learn from; ``score``,
@@ -55,8 +59,15 @@ def identify_language(
             F.lit(None).cast("double").alias("cross_entropy"), F.lit(True).alias("rejected"),
         )
     share = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col("lang"))
-    drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    sample = known.where(drawn < share).select(F.col("lang").alias("model"), "text")
+    pieces = F.sequence(F.lit(0), F.floor(F.greatest(F.char_length("text") - 1, F.lit(0)) / PIECE_CHARS).cast("int"))
+    rows = known.select("lang", "text", share.alias("share"), F.monotonically_increasing_id().alias("row"))
+
+    def drawn(piece: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("row", piece), 11) / F.lit(float(2**53)) < F.col("share")
+
+    sample = rows.select("lang", "text", F.explode(F.filter(pieces, drawn)).alias("piece"))
+    sample = sample.select(F.col("lang").alias("model"), F.substring("text", F.col("piece") * PIECE_CHARS + 1, F.lit(PIECE_CHARS)).alias("text"))
+    sample = stored(sample, "language_sample")
     models = fit_models(sample, ORDER, letters_only, modified=False)
     lowest = F.array_min("entropy")
     share = 1 / F.aggregate("entropy", F.lit(0.0), lambda total, e: total + F.exp(sharpness * (lowest - e)))

@@ -27,6 +27,16 @@ def test_languages(documents):
     assert {r["lang_pred"] for r in identify_language(documents(*new), known.where("false")).collect()} == {"und"}
 
 
+def test_languages_with_one_long_or_copied_text_are_learned(documents):
+    rng = random.Random(9)
+    long = text(rng, "south", 6000)
+    known = documents((1, long, "south", "web"), *[(i, text(rng, "north", 400), "north", "web") for i in range(2, 12)], *[(i, long[:900], "copied", "web") for i in range(20, 60)])
+    new = documents(*[(i, text(rng, lang, 9), lang, "web") for i, lang in enumerate(["north", "south"] * 5)])
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_language(new, known.where("lang != 'copied'"), training_chars=12_000).collect()}
+    assert got == {i: lang for i, lang in enumerate(["north", "south"] * 5)}
+    assert {r["lang_pred"] for r in identify_language(documents((1, long[:900])), known, training_chars=12_000).collect()} == {"copied"}
+
+
 def test_many_known_ngrams_do_not_make_other_text_known(documents):
     rng = random.Random(5)
     # Text made up for this test: a million random signs, each passage written twice.
