@@ -1,9 +1,10 @@
 """Benchmark decontamination by greedy string tiling.
 
 A document leaks a benchmark item when most of the item's words can be covered
-by passages of the document, in whatever order they stand there. Seeds of a few
-words shared by both find the pairs to compare; the longest common passages are
-then marked one after another, found by running Karp-Rabin hashes.
+by passages of the document, in whatever order they stand there. Documents and
+items are joined by seeds, hashes of a few words in a row that both contain; for
+the pairs that meet, the longest common passages are then marked one after
+another, found by running Karp-Rabin hashes.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterlens.llm.common import stored
+
 #: ASCII letters lower-cased, ASCII punctuation as blanks.
 PLAIN = bytes.maketrans(
     string.ascii_uppercase.encode() + string.punctuation.encode(),
@@ -26,6 +29,8 @@ PLAIN = bytes.maketrans(
 STEP, PRIME = 1_000_003, (1 << 61) - 1
 #: Stands between separate passages of a document.
 GAP = -1
+#: Word hashes that a task remembers.
+CACHED_WORDS = 1_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -78,109 +83,120 @@ def tile(item: Sequence[int], passages: Sequence[int], shortest: int) -> int:
             length = max(shortest, length // 2)
 
 
-class Leaks:
-    """Finds which of some benchmark items a text contains."""
-
-    def __init__(self, items: Sequence[tuple[object, str | None]], shortest: int, coverage: float) -> None:
-        self.shortest, self.coverage = shortest, coverage
-        self.vocabulary: dict[bytes, int] = {}
-        self.items = []
-        seeds, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for item_id, text in items:
-            tokens = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words(text)]
-            if len(tokens) >= shortest:
-                seeds.append(self._seeds(np.array(tokens)))
-                owners.append(np.full(len(seeds[-1]), len(self.items)))
-                self.items.append((item_id, tokens))
-        order = np.argsort(seeds := np.concatenate(seeds), kind="stable")
-        self.seeds, self.owners = seeds[order], np.concatenate(owners)[order]
-
-    def _seeds(self, tokens: np.ndarray) -> np.ndarray:
-        """A hash of the ``shortest`` tokens from each position on."""
-        n = len(tokens) - self.shortest + 1
-        value = np.zeros(n, np.uint64)
-        with np.errstate(over="ignore"):
-            for k in range(self.shortest):
-                value = (value + tokens[k : k + n].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        return value
-
-    def __call__(self, text: str | None) -> list[tuple[object, float]]:
-        """(item id, covered share) of every item that ``text`` leaks."""
-        found = words(text)
-        if len(found) < self.shortest or not len(self.seeds):
-            return []
-        tokens = np.array([self.vocabulary.get(w, GAP) for w in found])
-        known = np.concatenate([[0], np.cumsum(tokens != GAP)])
-        at = np.flatnonzero(known[self.shortest :] - known[: -self.shortest] == self.shortest)
-        if not len(at):
-            return []
-        seeds = self._seeds(tokens)[at]
-        first, last = np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right")
-        shared = defaultdict(list)
-        for place, a, b in zip(at[last > first].tolist(), first[last > first], last[last > first], strict=True):
-            for owner in dict.fromkeys(self.owners[a:b].tolist()):
-                shared[owner].append(place)
-        leaked = []
-        for owner, places in shared.items():
-            item_id, item = self.items[owner]
-            passages, end = [], 0
-            for place in places:
-                if place > end:
-                    passages.append(GAP)
-                passages += tokens[max(place, end) : place + self.shortest].tolist()
-                end = place + self.shortest
-            # Fewer shared words than the threshold asks for can't reach it.
-            if len(passages) >= self.coverage * len(item):
-                share = tile(item, passages, self.shortest) / len(item)
-                if share >= self.coverage:
-                    leaked.append((item_id, share))
-        return leaked
-
-
-def leaked_items(text: Column, benchmark: DataFrame, shortest: int, coverage: float, block_chars: int) -> Column:
-    """The items of ``benchmark`` that ``text`` leaks, as an array of structs ``item_id`` and ``coverage``.
-
-    Items are sent to the tasks in blocks of about ``block_chars`` characters.
-    """
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, -(-chars // block_chars))
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once while it is remembered."""
 
-    def found_in(block: int) -> Column:
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        items = [(r["item_id"], r["text"]) for r in own.select("item_id", "text").collect()]
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
 
-        @F.pandas_udf(f"item_id array<{id_type}>, coverage array<double>")
-        def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            find = Leaks(items, shortest, coverage)
-            for texts in batches:
-                found = [find(t) for t in texts]
-                yield pd.DataFrame({"item_id": [[i for i, _ in f] for f in found], "coverage": [[c for _, c in f] for f in found]})
 
-        both = leaks(text)
-        return F.arrays_zip(both["item_id"].alias("item_id"), both["coverage"].alias("coverage"))
+def seed_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on, given the words' own hashes."""
+    n = max(0, len(hashes) - length + 1)
+    value = np.zeros(n, np.uint64)
+    for k in range(length):
+        value = (value + hashes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+    return value
 
-    return reduce(lambda a, b: F.concat(a, b), map(found_in, range(blocks)))
 
+def seeds_of(texts: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``id``, ``place`` and ``seed`` of every ``length`` words in a row in ``texts`` (``id``, ``text``).
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, block_chars: int = 8_000_000
-) -> DataFrame:
+    ``wanted`` is a bitmap over the seeds' low bits; seeds whose bit isn't set are left out.
+    """
+    sent = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        bits = None if sent is None else sent.value
+        for batch in batches:
+            for text_id, text in zip(batch["id"], batch["text"], strict=True):
+                found = words(text)
+                seeds = seed_hashes(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)), length)
+                places = np.arange(len(seeds))
+                if bits is not None:
+                    slots = seeds & np.uint64(8 * len(bits) - 1)
+                    places = np.flatnonzero(bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+                if len(places):
+                    yield pd.DataFrame({"id": text_id, "place": places, "seed": seeds[places].view(np.int64)})
+
+    return texts.mapInPandas(find, "id string, place long, seed long")
+
+
+def bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
+    """A map of 2 ** ``bits`` bits in which the low bits of every ``seed`` are set. Its size doesn't depend on the table's."""
+    # Spark's bitmaps count from 1 and hold 2 ** 15 bits each.
+    slot = F.col("seed").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    parts = seeds.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        found[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def covered_share(text: str, shared: Sequence[int], shortest: int, coverage: float) -> float:
+    """The share of the item ``text`` that a document covers.
+
+    ``shared`` holds their common seeds in order, each as its place in the
+    document times 2 ** 32 plus a place in the item. Shares that can't reach
+    ``coverage`` are returned as 0.
+    """
+    numbers: dict[bytes, int] = {}
+    item = [numbers.setdefault(w, len(numbers)) for w in words(text)]
+    passages, end = [], 0
+    for both in shared:
+        place, at = divmod(int(both), 1 << 32)
+        if place > end:
+            passages.append(GAP)
+        passages += item[at + max(0, end - place) : at + shortest]
+        end = place + shortest
+    # Fewer shared words than the threshold asks for can't reach it.
+    if len(passages) < coverage * len(item):
+        return 0.0
+    return tile(item, passages, shortest) / len(item)
+
+
+def leaking_texts(docs: DataFrame, benchmark: DataFrame, shortest: int, coverage: float, bits: int) -> DataFrame:
+    """``text_md5``, ``item_md5`` and ``coverage`` of the different texts of ``docs`` that leak texts of ``benchmark``."""
+    items = benchmark.where("text is not null").select(F.md5("text").alias("id"), "text").distinct()
+    seeds = stored(seeds_of(items, shortest).groupBy(F.col("id").alias("item_md5"), "seed").agg(F.min("place").alias("at")), "benchmark_seeds")
+    texts = docs.where("text is not null").select(F.md5("text").alias("id"), "text")
+    # Copies of a text have the same rows here and are compared once.
+    met = seeds_of(texts, shortest, bitmap(seeds, bits)).distinct().join(seeds, "seed")
+    both = F.shiftleft("place", 32) + F.col("at")
+    pairs = met.groupBy(F.col("id").alias("text_md5"), "item_md5").agg(F.sort_array(F.collect_list(both)).alias("shared"))
+
+    @F.pandas_udf("double")
+    def share(item: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([covered_share(t, s, shortest, coverage) for t, s in zip(item, shared, strict=True)], dtype="float64")
+
+    scored = pairs.join(items.withColumnRenamed("id", "item_md5"), "item_md5").select("text_md5", "item_md5", share("text", "shared").alias("coverage"))
+    return stored(scored.where(F.col("coverage") >= coverage), "leaks")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, bits: int = 26) -> DataFrame:
     """Which rows of ``docs`` (``doc_id``, ``text``) leak which items of ``benchmark`` (``item_id``, ``text``).
 
     Words are compared without ASCII case and punctuation. An item is leaked if
     passages of at least ``shortest`` words, each used once, cover at least the
     share ``coverage`` of it. Items with fewer words, null texts and empty
-    tables have no leaks. Other columns are ignored.
+    tables have no leaks; repeated rows leak each for themselves. Other columns
+    are ignored.
+
+    Before the join, a bitmap of 2 ** ``bits`` bits (15 or more) drops most
+    seeds of documents that no item has. It changes the cost, not the result.
 
     Returns ``doc_id``, ``item_id`` and ``coverage``, a row for each leak.
     """
-    leaks = leaked_items(F.col("text"), benchmark, shortest, coverage, block_chars)
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.item_id", "leak.coverage")
+    leaks = leaking_texts(docs, benchmark, shortest, coverage, bits)
+    named = leaks.join(benchmark.select("item_id", F.md5("text").alias("item_md5")), "item_md5")
+    return docs.select("doc_id", F.md5("text").alias("text_md5")).join(named, "text_md5").select("doc_id", "item_id", "coverage")
 
 
-def without_leaks(
-    docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, block_chars: int = 8_000_000
-) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, bits: int = 26) -> DataFrame:
     """The rows of ``docs`` that leak no item of ``benchmark``, by the rules of ``find_leaks``."""
-    return docs.where(F.size(leaked_items(F.col("text"), benchmark, shortest, coverage, block_chars)) == 0)
+    leaks = leaking_texts(docs, benchmark, shortest, coverage, bits).select("text_md5").distinct()
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["text_md5"], "left_anti")

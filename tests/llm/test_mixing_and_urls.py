@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clusterlens.llm import token_file
-from clusterlens.llm.decontaminate import find_leaks, without_leaks
+from clusterlens.llm.decontaminate import find_leaks, tile, without_leaks
 from clusterlens.llm.mixing import mix_sources, mixing_plan, source_targets
 from clusterlens.llm.token_file import pack, read_tokens, token_index, unpack, write_tokens
 from clusterlens.llm.urls import Rule, filter_urls
@@ -134,7 +134,33 @@ def test_leaks_are_found_in_any_order(spark, documents):
         (1, "before " + " ".join(item).upper() + ", after"), (2, turned), (3, " ".join(item[:20])), (4, " ".join(item[:10] * 3)),
         (5, None), (6, "too short"), (7, " ".join(f"{a} x" for a in item)),
     )
-    for block in (8_000_000, 50):
-        assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, block_chars=block).collect()) == [(1, 1), (2, 1)]
-        assert sorted(r["doc_id"] for r in without_leaks(docs, benchmark, block_chars=block).collect()) == [3, 4, 5, 6, 7]
+    for bits in (26, 15):
+        assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, bits=bits).collect()) == [(1, 1), (2, 1)]
+        assert sorted(r["doc_id"] for r in without_leaks(docs, benchmark, bits=bits).collect()) == [3, 4, 5, 6, 7]
     assert find_leaks(docs, benchmark.where("false")).count() == 0
+    assert find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def test_joined_seeds_find_what_tiling_every_pair_finds(spark, documents):
+    rng = random.Random(5)
+    items = [(i % 18, " ".join(rng.choices("abcdefgh", k=rng.randrange(3, 40)))) for i in range(20)]
+    texts = []
+    for _ in range(60):
+        parts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(12)))]
+        for _, item in rng.sample(items, 2):
+            own = item.split()
+            cut = rng.randrange(len(own))
+            parts += [" ".join(own[cut:]), rng.choice(["", "x", "a b"]), " ".join(own[:cut])]
+        texts.append(" ".join(parts))
+    texts += texts[:5]
+    want = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in items:
+            both = [item.split(), text.split()]
+            if len(both[0]) >= 5 and (share := tile(*[[ord(w) for w in t] for t in both], 5) / len(both[0])) >= 0.8:
+                want.append((doc_id, item_id, share))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert len(want) > 60
+    for bits in (26, 15):
+        found = find_leaks(documents(*enumerate(texts)), benchmark, bits=bits)
+        assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in found.collect()) == sorted(want)
