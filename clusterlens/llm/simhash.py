@@ -3,12 +3,15 @@
 Fingerprints that differ in up to four bits agree, but for one bit, in the
 first or second of three segments, or wholly in the third. So each fingerprint
 looks up the few keys within that distance in a table of segments, and the
-whole distance is verified in the join. Only different fingerprints are
-compared; copies of a text share one.
+whole distance is verified in the join. Large tables use two segments: there
+are more keys to look up then, but few fingerprints share one. Only different
+fingerprints are compared; copies of a text share one.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -20,6 +23,8 @@ from clusterlens.operators.graph import connected_components
 
 #: Shingles whose bits are counted at once.
 BLOCK_SHINGLES = 1 << 16
+#: Beyond so many fingerprints, those that share a key of 21 bits outnumber the further keys of two long segments.
+LONG_SEGMENTS_FROM = 1 << 25
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -50,12 +55,13 @@ def fingerprints(text: Column, shingle: int) -> Column:
     return hashed(text)
 
 
-def segment_ranges(distance: int) -> list[tuple[int, int, int]]:
-    """Three segments as (first bit, bits, radius): within ``distance`` bits, one segment is within its radius.
+def segment_ranges(distance: int, segments: int) -> list[tuple[int, int, int]]:
+    """``segments`` parts of 64 bits as (first bit, bits, radius): within ``distance`` bits, one part is within its radius.
 
     The radii plus one add up to ``distance`` plus one, so not all can be exceeded.
     """
-    return [(at, bits, (distance + 1 + i) // 3 - 1) for i, (at, bits) in enumerate(((42, 22), (21, 21), (0, 21)))]
+    edges = [64 * i // segments for i in range(segments, -1, -1)]
+    return [(low, high - low, (distance + 1 + i) // segments - 1) for i, (high, low) in enumerate(pairwise(edges))]
 
 
 def ball(bits: int, radius: int) -> list[int]:
@@ -66,16 +72,17 @@ def ball(bits: int, radius: int) -> list[int]:
     return sorted(masks)
 
 
-def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
+def close_pairs(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     """Pairs of different fingerprints (``src`` < ``dst``) that differ in at most ``distance`` bits.
 
-    ``prints`` has each fingerprint once, as ``print``.
+    ``prints`` has each fingerprint once, as ``print``. Any number of
+    ``segments`` finds the same pairs.
     """
     tables, probes = [], []
-    for i, (at, bits, radius) in enumerate(segment_ranges(distance)):
+    for i, (at, bits, radius) in enumerate(segment_ranges(distance, segments)):
         if radius < 0:
             continue
-        part = F.shiftrightunsigned("print", at).bitwiseAND(F.lit((1 << bits) - 1)) + F.lit(i << 22)
+        part = F.shiftrightunsigned("print", at).bitwiseAND(F.lit((1 << bits) - 1)) + F.lit(i << -(-64 // segments))
         tables.append(F.struct(part.alias("key")))
         probes += [F.struct(part.bitwiseXOR(F.lit(m)).alias("key")) for m in ball(bits, radius)]
     table = prints.select(F.col("print").alias("dst"), F.inline(F.array(*tables)))
@@ -87,7 +94,8 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
 def with_component(rows: DataFrame, distance: int) -> DataFrame:
     """``rows`` (``print``) with the ``component`` of each fingerprint, named by one of its fingerprints."""
     prints = stored(rows.select("print").distinct(), "distinct_fingerprints")
-    groups = connected_components(close_pairs(prints, distance)).withColumnRenamed("node", "print")
+    segments = 3 if prints.count() <= LONG_SEGMENTS_FROM else 2
+    groups = connected_components(close_pairs(prints, distance, segments)).withColumnRenamed("node", "print")
     named = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
     return rows.join(named, "print")
 

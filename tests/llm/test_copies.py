@@ -6,7 +6,7 @@ import random
 import xxhash
 
 from clusterlens.llm.exact_dedup import exact_dedup
-from clusterlens.llm.simhash import near_duplicates, one_of_each
+from clusterlens.llm.simhash import close_pairs, near_duplicates, one_of_each
 from clusterlens.llm.suffixes import LONG, remove_repeated_passages
 
 
@@ -99,3 +99,18 @@ def test_rows_with_one_id_are_told_apart_by_text(documents):
     text = "".join(random.Random(6).choices("abcdefgh", k=300))
     got = remove_repeated_passages(documents((1, text), (1, text), (None, text[:150]), (1, None))).collect()
     assert sorted((r["n_bytes"], r["n_removed"]) for r in got) == [(0, 0), (150, 0), (300, 150), (300, 150)]
+
+
+def test_segments_of_any_length_find_every_close_pair(spark):
+    rng = random.Random(11)
+    prints = {0, 2**64 - 1}
+    for _ in range(60):
+        base = rng.getrandbits(64)
+        prints |= {base} | {base ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 7))) for _ in range(3)}
+    signed = [p - 2**64 if p >> 63 else p for p in prints]
+    table = spark.createDataFrame([(p,) for p in signed], "print long")
+    for distance in (0, 1, 3, 4):
+        want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= distance}
+        for segments in (2, 3):
+            found = [(r["src"], r["dst"]) for r in close_pairs(table, distance, segments).collect()]
+            assert len(found) == len(want) and set(found) == want
