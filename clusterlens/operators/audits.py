@@ -10,6 +10,7 @@ report ``unknown`` when a needed input is NULL.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,6 +214,17 @@ def audit_kvno(keytab_entries: DataFrame, principal_keys: DataFrame, as_of, kdc:
     )
 
 
+def keytabs_after_failover(keytab_entries: DataFrame, principal_keys: DataFrame, as_of, replicas: Sequence[str]) -> DataFrame:
+    """Keytab principals that work today, with the ``status`` each would have if a replica took over from the primary KDC.
+
+    ``replicas`` is the list of replica KDC names (see :func:`kdc_names`).
+    """
+    today = audit_kvno(keytab_entries, principal_keys, as_of).where("status = 'ok'").select("host", "path", "principal")
+    working = keytab_entries.join(today, ["host", "path", "principal"], "left_semi")
+    then = [audit_kvno(working, principal_keys, as_of, r).select(F.lit(r).alias("replica"), "host", "path", "principal", "status") for r in replicas]
+    return reduce(DataFrame.unionByName, then, today.where("false").select(F.lit("").alias("replica"), "*", F.lit("").alias("status")))
+
+
 ENCTYPE_FAMILIES = [("des3-", "3DES", 2), ("des-", "DES", 1), ("arcfour-", "RC4", 3), ("rc4-", "RC4", 3), ("aes", "AES", 4)]
 
 

@@ -83,3 +83,16 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], value: str, t
     timeless = within.where("_chunk is null").withColumn("_prior", F.col("_state"))
     found = timed.unionByName(timeless).select("_row.*", F.coalesce("_state", "_prior").alias("_state"))
     return found.withColumn(value, F.col("_state.value")).drop("_state")
+
+
+def next_at(rows: DataFrame, states: DataFrame, keys: Sequence[str], value: str, ts: str = "ts",
+            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``rows`` with the ``value`` of the earliest row of ``states`` with the same keys, not before their time.
+
+    This is ``as_of`` with time running backwards; its remarks hold here too.
+    """
+
+    def turned(df: DataFrame) -> DataFrame:
+        return df.withColumn(ts, F.timestamp_micros(-F.unix_micros(ts)))
+
+    return turned(as_of(turned(rows), turned(states), keys, value, ts, chunk_seconds))

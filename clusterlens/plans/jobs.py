@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.functions.time import ts_lit, utc_day, utc_hour
 from clusterlens.operators import audits, diagnostics, fleet, logs
+from clusterlens.operators.graph import cut
 from clusterlens.sources.logfiles import read_log_files
 
 PARSED_COLUMNS = ["host", "path", "line_no", "parsed", "ts", "level", "component", "message"]
@@ -100,6 +101,23 @@ def run_result_regression(spark: SparkSession, query_results: DataFrame, out: st
     return {"differences": found, "verdicts": verdicts}
 
 
+def run_failover_check(spark: SparkSession, keytab_entries: DataFrame, principal_keys: DataFrame, hosts: DataFrame, as_of,
+                       out: str) -> dict[str, str]:
+    """Write the keytabs that would stop working if a replica KDC took over (``{out}/breaking``),
+    and their number for each replica and cluster (``{out}/summary``)."""
+    statuses = cut(audits.keytabs_after_failover(keytab_entries, principal_keys, as_of, audits.kdc_names(principal_keys)))
+    breaks = F.col("status") != "ok"
+    breaking = write_version(statuses.where(breaks).write, f"{out}/breaking")
+    summary = statuses.join(hosts.select("host", "cluster"), "host", "left").groupBy("replica", "cluster").agg(
+        F.count("*").alias("keytabs"),
+        F.count_if(F.col("status") == "not_in_kdc").alias("lost"),
+        F.count_if(F.col("status") == "stale").alias("stale"),
+        F.count_if(F.col("status") == "ahead").alias("ahead"),
+        F.count_distinct(F.when(breaks, F.col("host"))).alias("hosts_hit"),
+    )
+    return {"breaking": breaking, "summary": write_version(summary.write, f"{out}/summary")}
+
+
 def add_cases(spark: SparkSession, cases: DataFrame, root: str) -> DataFrame:
     """Add the cases that the library at ``root`` doesn't hold yet, and return the whole library.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.operators import audits, cases, diagnostics, fleet, graph, logs, monitoring
+from clusterlens.operators import audits, cases, diagnostics, fleet, graph, logs, monitoring, patterns
 from clusterlens.sources.tables import read_table
 
 AUDIT_AS_OF = "2026-03-31 00:00:00"
@@ -538,3 +538,32 @@ def key_change_plan(spark, base):
 def blamed_hosts(spark, base):
     """Hosts that others report as slow or unreachable, next to the errors they logged themselves."""
     return logs.blamed_hosts(_t(spark, base, "service_logs"), _classified(spark, base), _t(spark, base, "hosts"))
+
+
+def symptom_rule_mining(spark, base):
+    """Diagnosis rules learned from history: error codes and failed probes that bring a further one with them."""
+    return patterns.symptom_rules(_classified(spark, base), _t(spark, base, "probe_results"))
+
+
+def hang_precursors(spark, base):
+    """Sequences of errors in the six hours before a service hung, next to how often they precede healthy probes."""
+    return patterns.hang_precursors(_classified(spark, base), _t(spark, base, "probe_results"))
+
+
+def memory_leaks_across_restarts(spark, base):
+    """Processes whose off-heap memory grows between restarts; a single jump isn't taken for a leak."""
+    return patterns.leaks_across_restarts(_t(spark, base, "process_metrics"), TREND_ORIGIN)
+
+
+def oom_suspect_queries(spark, base):
+    """Query shapes that run suspiciously often when their server runs out of memory."""
+    return patterns.oom_suspects(_t(spark, base, "query_runs"), _classified(spark, base), AUDIT_AS_OF)
+
+
+def failover_readiness_run(spark, base):
+    """Keytabs that would stop working if a replica KDC took over: write them and a summary, and read the summary back."""
+    from clusterlens.plans import jobs
+    from clusterlens.session import work_path
+
+    tables = [_t(spark, base, name) for name in ("keytab_entries", "principal_keys", "hosts")]
+    return spark.read.parquet(jobs.run_failover_check(spark, *tables, AUDIT_AS_OF, work_path(spark, "failover"))["summary"])
