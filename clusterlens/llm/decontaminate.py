@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterlens.llm.common import stored
+from clusterlens.llm.common import SMALL_BATCHES, stored
 
 #: ASCII letters lower-cased, ASCII punctuation as blanks.
 PLAIN = bytes.maketrans(
@@ -30,7 +30,7 @@ STEP, PRIME = 1_000_003, (1 << 61) - 1
 #: Stands between separate passages of a document.
 GAP = -1
 #: Word hashes that a task remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1 << 18
 
 
 def words(text: str | None) -> list[bytes]:
@@ -174,7 +174,7 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, shortest: int, coverage
         return pd.Series([covered_share(t, s, shortest, coverage) for t, s in zip(item, shared, strict=True)], dtype="float64")
 
     scored = pairs.join(items.withColumnRenamed("id", "item_md5"), "item_md5").select("text_md5", "item_md5", share("text", "shared").alias("coverage"))
-    return stored(scored.where(F.col("coverage") >= coverage), "leaks")
+    return stored(scored.where(F.col("coverage") >= coverage), "leaks", SMALL_BATCHES)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, bits: int = 26) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clusterlens.llm.common import stored
+from clusterlens.llm.common import SMALL_BATCHES, applied, stored
 
 #: Ids in a word by selector; each has 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -225,7 +225,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     # Ids travel as text, for a null among numbers would turn them into floats.
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = in_order.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(encode, schema)
-    blocks.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{id_type}>")).write.option("compression", "none").parquet(path)
+    with applied(docs.sparkSession, SMALL_BATCHES):
+        blocks.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{id_type}>")).write.option("compression", "none").parquet(path)
 
 
 def _documents(blocks: pd.DataFrame) -> Iterator[tuple[str | None, int, np.ndarray]]:
