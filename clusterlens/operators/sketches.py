@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,18 @@ from clusterlens.operators.logs import distinct_events
 
 
 def distinct_principals_approx(service_logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct principals per host and UTC day (HyperLogLog++).
+    """Estimated distinct principals per host and UTC day (HyperLogLog with relative error ``rsd``).
 
     Repeated deliveries cannot change a distinct count, so the raw table is
-    sketched directly: no de-duplicating shuffle, only per-(host, day) sketches
-    merged map-side. ``rsd`` 0.01 keeps small counts essentially exact.
+    sketched directly, without a de-duplicating shuffle. A sketch lists the few
+    principals of a quiet host, nearly exactly, and takes its full size only
+    for busy ones, so memory and shuffle follow the events, not the number of
+    hosts and days. Principals go in as hashes, since sketches skip empty text.
     """
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     ev = service_logs.where(F.col("principal").isNotNull())
-    return ev.groupBy("host", utc_day(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct("principal", rsd).cast("bigint").alias("principals_est")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("principal"), registers)
+    return ev.groupBy("host", utc_day(F.col("ts")).alias("day")).agg(F.hll_sketch_estimate(sketch).alias("principals_est"))
 
 
 def heavy_principals(service_logs: DataFrame, share: float = 0.01) -> DataFrame:

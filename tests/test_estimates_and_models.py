@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from clusterlens.operators import logs
+from clusterlens.operators import logs, sketches
 from clusterlens.plans import queries
 from support import data_dir
 
@@ -23,6 +23,18 @@ def test_distinct_principals_within_bound(spark):
         assert abs(r.principals_est - r.exact) <= max(2, 0.05 * r.exact)
 
 
+def test_distinct_principals_sketches_start_small(spark):
+    """Many quiet hosts: a full-size sketch for each host and day would take 12 KB of shuffle and memory."""
+    logs_ = spark.range(20_000).select(
+        F.concat(F.lit("h"), (F.col("id") % 10_000).cast("string")).alias("host"), F.timestamp_seconds(F.lit(0)).alias("ts"),
+        F.when(F.col("id") < 10_000, "").otherwise("p").alias("principal"),
+    )
+    est = sketches.distinct_principals_approx(logs_)
+    assert est.where("principals_est = 2").count() == 10_000
+    plan = est._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_heavy_principals_guarantees(spark):
     base = data_dir("sf0.01")
     got = {r.principal: r.est_events for r in queries.heavy_principals_approx(spark, base).collect()}
