@@ -207,9 +207,9 @@ def oom_suspects(query_runs: DataFrame, classified: DataFrame, as_of) -> DataFra
     by_shape = by_server.groupBy("id").agg(
         F.sum("runs").alias("runs"), F.sum("hit_runs").alias("hit_runs"), F.count_if(F.col("hit_runs") > 0).alias("servers")
     )
-    overall = by_shape.agg((F.sum("hit_runs") / F.sum("runs")).alias("overall"))
+    overall = by_shape.agg(F.sum("hit_runs") / F.sum("runs")).scalar()
     texts = shaped.groupBy(F.md5("shape").alias("id")).agg(F.first("shape").alias("shape"))
     share = F.col("hit_runs") / F.col("runs")
-    return by_shape.where("hit_runs > 0").join(texts, "id").crossJoin(F.broadcast(overall)).select(
-        "shape", "runs", "hit_runs", "servers", share.alias("hit_share"), (share / F.col("overall")).alias("lift")
+    return by_shape.where("hit_runs > 0").join(texts, "id").select(
+        "shape", "runs", "hit_runs", "servers", share.alias("hit_share"), (share / overall).alias("lift")
     )
