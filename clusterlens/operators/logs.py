@@ -509,27 +509,28 @@ def parse_log_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Times are read as UTC whatever the session time zone is.
     """
     line = F.regexp_replace("line", r"\r\z", "")
-    staged = lines.select("host", "path", "line_no", line.alias("l"), *keep)
-    classic = F.col("l").rlike(CLASSIC_LAYOUT)
-    iso = F.col("l").rlike(ISO_LAYOUT)
-
-    def ts_of(text: Column, fmt: str) -> Column:
-        return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
-
-    ts_classic = ts_of(F.regexp_extract("l", CLASSIC_LAYOUT, 1), "yyyy-MM-dd HH:mm:ss,SSS")
-    ts_iso = ts_of(F.regexp_extract("l", ISO_LAYOUT, 1), "yyyy-MM-dd'T'HH:mm:ss")
-    ts = F.when(classic, ts_classic).when(iso, ts_iso)
-    parsed = ts.isNotNull()
+    own = ["host", "path", "line_no", *keep]
+    # In steps, so that each pattern is tried once for a line and not again for every column that depends on it.
+    staged = lines.select(*own, line.alias("l"))
+    staged = staged.select(*own, "l", F.col("l").rlike(CLASSIC_LAYOUT).alias("classic"))
+    staged = staged.select(*own, "l", "classic", (~F.col("classic") & F.col("l").rlike(ISO_LAYOUT)).alias("iso"))
 
     def field(i: int) -> Column:
-        return F.when(classic, F.regexp_extract("l", CLASSIC_LAYOUT, i)).when(iso, F.regexp_extract("l", ISO_LAYOUT, i))
+        return F.when(F.col("classic"), F.regexp_extract("l", CLASSIC_LAYOUT, i)).when(F.col("iso"), F.regexp_extract("l", ISO_LAYOUT, i))
 
+    def ts_of(fmt: str) -> Column:
+        return F.try_to_timestamp(F.concat("time", F.lit(" +0000")), F.lit(fmt + " Z"))
+
+    staged = staged.select("*", field(1).alias("time"))
+    ts = F.when(F.col("classic"), ts_of("yyyy-MM-dd HH:mm:ss,SSS")).when(F.col("iso"), ts_of("yyyy-MM-dd'T'HH:mm:ss"))
+    staged = staged.select("*", ts.alias("ts"))
+    parsed = F.col("ts").isNotNull()
     return staged.select(
         "host",
         "path",
         "line_no",
         parsed.alias("parsed"),
-        F.when(parsed, ts).alias("ts"),
+        "ts",
         F.when(parsed, F.upper(field(2))).alias("level"),
         F.when(parsed, field(3)).alias("component"),
         F.when(parsed, field(4)).alias("message"),
