@@ -159,6 +159,20 @@ def covered_share(text: str, shared: Sequence[int], shortest: int, coverage: flo
     return tile(item, passages, shortest) / len(item)
 
 
+def covered_items(pairs: DataFrame, items: DataFrame, shortest: int, coverage: float) -> DataFrame:
+    """Those of ``pairs`` (``text_md5``, ``item_md5``, ``shared``) that cover at least ``coverage`` of their item, with the share."""
+
+    @F.pandas_udf("double")
+    def share(item: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([covered_share(t, s, shortest, coverage) for t, s in zip(item, shared, strict=True)], dtype="float64")
+
+    # Spark may compute a deterministic function once to filter and again for the column. Each would take Python workers
+    # of its own, which an executor keeps for later jobs with all that they remember.
+    once = share.asNondeterministic()
+    scored = pairs.join(items.withColumnRenamed("id", "item_md5"), "item_md5").select("text_md5", "item_md5", once("text", "shared").alias("coverage"))
+    return scored.where(F.col("coverage") >= coverage)
+
+
 def leaking_texts(docs: DataFrame, benchmark: DataFrame, shortest: int, coverage: float, bits: int) -> DataFrame:
     """``text_md5``, ``item_md5`` and ``coverage`` of the different texts of ``docs`` that leak texts of ``benchmark``."""
     items = benchmark.where("text is not null").select(F.md5("text").alias("id"), "text").distinct()
@@ -169,12 +183,7 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, shortest: int, coverage
     both = F.shiftleft("place", 32) + F.col("at")
     pairs = met.groupBy(F.col("id").alias("text_md5"), "item_md5").agg(F.sort_array(F.collect_list(both)).alias("shared"))
 
-    @F.pandas_udf("double")
-    def share(item: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([covered_share(t, s, shortest, coverage) for t, s in zip(item, shared, strict=True)], dtype="float64")
-
-    scored = pairs.join(items.withColumnRenamed("id", "item_md5"), "item_md5").select("text_md5", "item_md5", share("text", "shared").alias("coverage"))
-    return stored(scored.where(F.col("coverage") >= coverage), "leaks", SMALL_BATCHES)
+    return stored(covered_items(pairs, items, shortest, coverage), "leaks", SMALL_BATCHES)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8, bits: int = 26) -> DataFrame:

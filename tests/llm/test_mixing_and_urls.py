@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clusterlens.llm import token_file
-from clusterlens.llm.decontaminate import find_leaks, tile, without_leaks
+from clusterlens.llm.decontaminate import covered_items, find_leaks, tile, without_leaks
 from clusterlens.llm.mixing import mix_sources, mixing_plan, source_targets
 from clusterlens.llm.token_file import pack, read_tokens, token_index, unpack, write_tokens
 from clusterlens.llm.urls import Rule, filter_urls
@@ -164,3 +164,12 @@ def test_joined_seeds_find_what_tiling_every_pair_finds(spark, documents):
     for bits in (26, 15):
         found = find_leaks(documents(*enumerate(texts)), benchmark, bits=bits)
         assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in found.collect()) == sorted(want)
+
+
+def test_coverage_is_computed_once_in_one_python_worker(spark):
+    """A task with two Python steps takes two workers, and an executor keeps both with all that they remember."""
+    pairs = spark.createDataFrame([("d", "i", [0]), ("e", "i", [7])], "text_md5 string, item_md5 string, shared array<long>")
+    items = spark.createDataFrame([("i", "five words made up here")], "id string, text string")
+    found = covered_items(pairs, items, 5, 0.8)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.collect()] == [("d", "i", 1.0)]
