@@ -10,11 +10,11 @@ end, so that all chunks decode side by side.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -105,13 +105,20 @@ class PieceEncoder:
     Texts with three blanks in a row, or two at the end, are encoded whole; so
     are those that spell one of the tokenizer's added tokens, which are cut out
     before any blank is looked at.
+
+    Known pieces lie one after another in a few arrays and are found by their
+    hashes, which takes far less memory than a dictionary of strings. What is
+    found is compared with the piece, so equal hashes do no harm.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
+        # In ascending order, and where the piece with each hash stands among the known ones.
+        self.hashes = np.zeros(0, np.int64)
+        self.places = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
         self.met = np.zeros(0, bool)
@@ -121,7 +128,9 @@ class PieceEncoder:
         if self.met.sum() > CACHED_PIECES // 2:
             self.met[:] = False
         kept = np.flatnonzero(self.met)
-        self.known = dict(zip(compress(self.known, self.met), range(len(kept)), strict=True))
+        self.known = self.known.take(pa.array(kept))
+        still = self.met[self.places]
+        self.hashes, self.places = self.hashes[still], (np.cumsum(self.met, dtype=np.int32) - 1)[self.places[still]]
         self.ids, self.ends = self._gather(kept)
         self.met = np.zeros(len(kept), bool)
 
@@ -134,8 +143,22 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: those without blanks around them as the lines of longer texts, all others one by one."""
+    def _find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each piece stands among the known ones; -1 for new ones."""
+        at = np.full(len(pieces), -1)
+        slots = np.searchsorted(self.hashes, hashes)
+        alike = np.flatnonzero(slots < len(self.hashes))
+        alike = alike[self.hashes[slots[alike]] == hashes[alike]]
+        places = self.places[slots[alike]]
+        same = pc.equal(self.known.take(pa.array(places)), pieces.take(pa.array(alike))).to_numpy(zero_copy_only=False)
+        at[alike[same]] = places[same]
+        return at
+
+    def _learn(self, pieces: list[str]) -> list[int]:
+        """Encode new pieces: those without blanks around them as the lines of longer texts, all others one by one.
+
+        Returns where each piece stands among the known ones from now on.
+        """
         lines, others = [], []
         for p in set(pieces):
             word = p.strip()
@@ -146,19 +169,25 @@ class PieceEncoder:
         # Only some pieces have a line end of their own.
         added = np.array([p[0] != "\n" for p in lines], bool)
         encoded = self._encode([p if p[:1] == "\n" else " " + p for p in others])
-        n = len(self.known)
-        self.known.update(zip([*lines, *others], range(n, n + len(lines) + len(others)), strict=True))
+        places = {p: i for i, p in enumerate([*lines, *others], len(self.known))}
+        self.known = pa.concat_arrays([self.known, pa.array([*places], pa.large_string())])
+        hashes = np.fromiter(map(hash, places), np.int64, len(places))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        self.places = np.insert(self.places, slots, order + len(self.hashes))
+        self.hashes = np.insert(self.hashes, slots, hashes[order])
         self.ids = np.concatenate([self.ids, np.delete(found, begins[added]), *encoded])
         sizes = np.append(np.diff(np.append(begins, len(found))) - added, [len(x) for x in encoded]).astype(np.int64)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.met = np.concatenate([self.met, np.zeros(len(sizes), bool)])
+        return [places[p] for p in pieces]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         whole = [i for i, t in enumerate(texts) if LONG_BLANK.search(t) or any(token in t for token in self.added)]
         split = list(texts)
         for i in whole:
             split[i] = ""
-        lists = pc.split_pattern(pc.replace_substring(pa.array(split, pa.string()), "\n", " \n"), " ")
+        lists = pc.split_pattern(pc.replace_substring(pa.array(split, pa.large_string()), "\n", " \n"), " ")
         counts, pieces = lists.value_lengths().to_numpy(), lists.flatten()
         firsts = np.cumsum(counts) - counts
         # What stands before the first blank has none of its own.
@@ -167,11 +196,9 @@ class PieceEncoder:
         different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
             self._forget()
-        at = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
+        at = self._find(coded.dictionary, np.fromiter(map(hash, different), np.int64, len(different)))
         unknown = np.flatnonzero(at < 0)
-        new = [different[i] for i in unknown]
-        self._learn(new)
-        at[unknown] = [self.known[p] for p in new]
+        at[unknown] = self._learn([different[i] for i in unknown])
         self.met[at] = True
         flat, ends = self._gather(at[coded.indices.to_numpy()])
         cuts = ends[np.cumsum([0, *(counts - 1)])]
@@ -184,6 +211,8 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, so that each finds the pieces that others have met."""
+    # A task has one core. Threads of the tokenizer would each keep memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path)
 
 
@@ -219,6 +248,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                     }
                 )
                 block += 1
+            # The worker stays for later tasks, and Arrow would keep the memory of all blocks so far.
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = "part int, block int, doc_ids array<string>, sizes array<long>, n_ids long, chunk_ends binary, words binary"

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -126,6 +128,35 @@ def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
         assert [ids.tolist() for ids in encoder(texts)] == want
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(token_file, "CACHED_PIECES", 60)
+    monkeypatch.setattr(token_file, "hash", len, raising=False)
+    encoder, rng = token_file.PieceEncoder(os.path.join(folder, "byte_bpe_50k.json")), random.Random(9)
+    for _ in range(40):
+        texts = [" ".join(f"w{rng.randrange(150)}" for _ in range(9)) for _ in range(5)]
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder(texts)] == want
+
+
+def test_known_pieces_take_little_memory():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder, n = token_file.PieceEncoder(os.path.join(folder, "byte_bpe_50k.json")), 100_000
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        for at in range(0, n, 10_000):
+            encoder([" ".join(f"w{i}" for i in range(at, at + 10_000))])
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert taken < 100 * n
+
+
 def test_leaks_are_found_in_any_order(spark, documents):
     item = [f"w{i}" for i in range(30)]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
